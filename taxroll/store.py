@@ -29,11 +29,11 @@ class TableStore:
 
     def _writer(self, df: DataFrame, year_column: str, sort_by: Iterable[str]):
         sort_by = [c for c in sort_by if c in df.columns]
-        # Range partitioning on (year, account) spreads every year over many
-        # tasks, and each file covers one account range, which gives tight
-        # min/max statistics for account lookups.  Partitioning by year alone
-        # would put a whole year into one task.
-        out = df.repartitionByRange(year_column, *sort_by) if sort_by else df
+        # Hashing on (year, account) spreads every year over all tasks (by year
+        # alone, a whole year would land in one task) and writes one file per
+        # task and year; rows are sorted by account inside each file, so row
+        # groups carry narrow min/max statistics for account lookups.
+        out = df.repartition(year_column, *sort_by) if sort_by else df
         out = out.sortWithinPartitions(year_column, *sort_by)
         return out.write.partitionBy(year_column)
 
