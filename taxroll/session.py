@@ -32,3 +32,10 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/taxroll/{job}/{uuid.uuid4().hex}"
+
+
+def ship_with_tasks(module) -> None:
+    """Pickle ``module``'s functions by value, so Python tasks need no installed copy of it."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
