@@ -268,3 +268,69 @@ STRING_LENGTH_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, max(length({c})) AS max_length, "
     f"count(DISTINCT {c}) AS distinct_values, count({c}) AS total_rows FROM account_info"
     for c in PROFILED_TEXT_COLUMNS)
+
+
+def replace_year(spark: SparkSession, root: str, year: int = 2023,
+                 emptied: tuple[str, ...] = ("land",)) -> DataFrame:
+    """Reload one year of the core store from new exports; other years stay.
+
+    The store is first built by the core load from all raw rows.  The new
+    exports of ``year`` are the raw rows of that year, except for the tables in
+    ``emptied``, whose new export is empty.  The new batch is cleaned and
+    checked (keys and parents) before anything is written; then every table's
+    ``year`` partition is replaced, including tables whose new year is empty.
+    The reload runs twice to show that a rerun gives the same store.
+    """
+    from taxroll.plans.core import CoreTables, write_core_store
+
+    store = TableStore(spark, run_dir(spark, "replace_year"))
+    write_core_store(CoreTables(spark, root), store)
+    raw = {t: read_raw(spark, root, t) for t in specs.CORE_ORDER}
+    for _ in range(2):
+        new = {t: (df.limit(0) if t in emptied else
+                   df.where(sq_year_is(year))) for t, df in raw.items()}
+        reload_year(spark, store, new, year)
+    parts = [store.read(t).groupBy(Y).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+             .select(F.lit(t).alias("table_name"), F.col(Y).cast("int").alias(Y), "rows")
+             for t in specs.CORE_ORDER]
+    return ig._union(parts)
+
+
+def sq_year_is(year: int):
+    from taxroll.functions.cleaning import lenient_int
+    return lenient_int(Y) == year
+
+
+class BatchRejected(Exception):
+    pass
+
+
+def reload_year(spark: SparkSession, store: TableStore, new_raw: dict[str, DataFrame],
+                year: int) -> None:
+    """Clean a year's new raw exports, validate them, then replace that year in the store.
+
+    Validation happens before any write: every kept row's year must be
+    ``year`` and its parent must be among the new batch's kept parents.
+    """
+    from taxroll.plans.core import dedup_core
+
+    kept: dict[str, DataFrame] = {}
+    for t in specs.CORE_ORDER:
+        spec = specs.CORE_TABLES[t]
+        df = dedup_core(new_raw[t], spec).dropna(subset=list(spec.key))
+        if spec.parent:
+            df = df.join(kept[spec.parent].select(*spec.parent_key), list(spec.parent_key),
+                         "left_semi")
+        kept[t] = df.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else df
+    wrong = sum(kept[t].where(F.col(Y) != year).count() for t in specs.CORE_ORDER)
+    if wrong:
+        raise BatchRejected(f"{wrong} rows of the batch are not of year {year}")
+    for t in specs.CORE_ORDER:
+        store.replace_years(t, kept[t], [year])
+
+
+REPLACE_YEAR_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, appraisal_yr, count(*) AS rows
+FROM (WITH {sq.core_loaded_ctes((t,))} SELECT * FROM {t}_kept)
+WHERE appraisal_yr IS NOT NULL {"AND appraisal_yr <> 2023" if t == "land" else ""}
+GROUP BY ALL""" for t in specs.CORE_ORDER)
