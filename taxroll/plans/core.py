@@ -139,43 +139,53 @@ def load_plan(core: CoreTables) -> dict[str, tuple[DataFrame, DataFrame]]:
     return out
 
 
-def load_counts(core: CoreTables, kept: dict[str, DataFrame]) -> DataFrame:
-    """rows_read, duplicates_removed, orphans_rejected and rows_kept per table and year."""
+def load_counts(core: CoreTables, store: "TableStore") -> DataFrame:
+    """rows_read, duplicates_removed, orphans_rejected and rows_kept per table and year.
+
+    Computed from a one-column scan of the raw table (rows read per year) and
+    from the written store: the kept and rejected rows of a year together are
+    its distinct keys, so nothing is deduplicated twice.
+    """
     parts = []
     for table in specs.CORE_ORDER:
-        spec = specs.CORE_TABLES[table]
-        raw = core.raw(table)
-        keys = core_key_columns(spec)
-        read = (raw.select(fx.lenient_int(Y).alias(Y), *[k.alias(f"__k{i}") for i, k in
-                                                          enumerate(keys)])
-                .groupBy(Y).agg(F.count(F.lit(1)).alias("rows_read"),
-                                F.count_distinct(F.struct(*[F.col(f"__k{i}") for i in
-                                                            range(len(keys))]))
-                                .alias("distinct_keys")))
-        stored = kept[table].groupBy(Y).agg(F.count(F.lit(1)).alias("rows_kept"))
+        read = (core.raw(table).select(fx.lenient_int(Y).alias(Y)).groupBy(Y)
+                .agg(F.count(F.lit(1)).alias("rows_read")))
+        schema = core.deduped(table).schema
+        kept = store.read(table, schema).groupBy(Y).agg(F.count(F.lit(1)).alias("rows_kept"))
+        rejected = store.read(f"_rejects/{table}", schema).groupBy(Y).agg(
+            F.count(F.lit(1)).alias("rejected"))
+        zero = F.lit(0)
+        kept_n = F.coalesce("rows_kept", zero)
+        rejected_n = F.coalesce("rejected", zero)
         parts.append(
-            read.join(stored, [Y], "left")
+            read.join(kept, [Y], "left").join(rejected, [Y], "left")
             .select(F.lit(table).alias("table_name"), F.col(Y).cast("int").alias(Y),
                     F.col("rows_read").cast("bigint"),
-                    (F.col("rows_read") - F.col("distinct_keys")).cast("bigint")
+                    (F.col("rows_read") - kept_n - rejected_n).cast("bigint")
                     .alias("duplicates_removed"),
-                    (F.col("distinct_keys") - F.coalesce(F.col("rows_kept"), F.lit(0)))
-                    .cast("bigint").alias("orphans_rejected"),
-                    F.coalesce(F.col("rows_kept"), F.lit(0)).cast("bigint").alias("rows_kept")))
+                    rejected_n.cast("bigint").alias("orphans_rejected"),
+                    kept_n.cast("bigint").alias("rows_kept")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+# Write order of the core load: each level's tables only depend on earlier levels.
+LOAD_LEVELS = (("account_info",), specs.ACCOUNT_LEVEL_CHILDREN, specs.DETAIL_CHILDREN)
+
+
 def write_core_store(core: CoreTables, store: "TableStore") -> None:
     """Write kept rows per table, parents before children, and set orphans aside.
 
     A child is checked against its parent's rows as written, so the parent's
-    plan is not recomputed.  The deduplicated table feeds two writes (kept and
-    rejected rows) and is persisted for the duration of its two writes.
+    plan is not recomputed.  The tables of one level are written concurrently.
+    The deduplicated table feeds two writes (kept and rejected rows) and is
+    persisted for the duration of its two writes.
     """
-    for table in specs.CORE_ORDER:
+    from taxroll.store import run_concurrently
+
+    def load(table: str) -> None:
         spec = specs.CORE_TABLES[table]
         deduped = core.deduped(table).persist()
         try:
@@ -187,10 +197,15 @@ def write_core_store(core: CoreTables, store: "TableStore") -> None:
                 kept = deduped.dropna(subset=list(spec.key))
                 rejects = deduped.where(F.greatest(*[F.col(k).isNull() for k in spec.key]))
             store.write(table, kept)
-            store.write(f"_rejects/{table}", rejects)
+            # orphans are few: written as they fall, without a layout shuffle
+            rejects.write.mode("overwrite").partitionBy(Y).parquet(
+                store.path(f"_rejects/{table}"))
         finally:
             deduped.unpersist()
 
+    for level in LOAD_LEVELS:
+        run_concurrently([lambda t=t: load(t) for t in level])
+
 
 def load_core_tables(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Load the nine core exports into a year-partitioned typed store.
@@ -206,8 +221,7 @@ def load_core_tables(spark: SparkSession, root: str, store_root: str | None = No
     store = TableStore(spark, store_root or run_dir(spark, "core_store"))
     core = CoreTables(spark, root)
     write_core_store(core, store)
-    stored = {t: store.read(t) for t in specs.CORE_ORDER}
-    return load_counts(core, stored)
+    return load_counts(core, store)
 
 
 # Reference SQL (DuckDB) stating what the cleaning reports return.

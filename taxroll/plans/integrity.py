@@ -15,7 +15,7 @@ from taxroll.operators import integrity as ig
 from taxroll.plans import sqlparts as sq
 from taxroll.session import run_dir, shared_dir
 from taxroll.sources.tables import read_raw
-from taxroll.store import TableStore
+from taxroll.store import TableStore, run_concurrently
 
 A, Y = specs.ACCOUNT, specs.YEAR
 
@@ -36,29 +36,28 @@ def _as_records(df: DataFrame, table: str) -> DataFrame:
                                {"ignoreNullFields": "false"}).alias("record"))
 
 
-def _counts_from_store(store: TableStore, kept_name: str, reject_name: str) -> DataFrame:
-    kept = store.read(kept_name).groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_kept"))
-    rej = store.read(reject_name).groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("rows_rejected"))
+def _write_split(store: TableStore, kept: dict[str, DataFrame],
+                 rejected: dict[str, DataFrame]) -> DataFrame:
+    """Write kept rows per table and one quarantine table; return kept and rejected counts."""
+    quarantine = ig._union([_as_records(rejected[t], t) for t in specs.CORE_ORDER])
+    run_concurrently(
+        [lambda t=t: store.write(t, kept[t]) for t in specs.CORE_ORDER]
+        + [lambda: quarantine.write.mode("overwrite").partitionBy("table_name")
+           .parquet(store.path("_quarantine"))])
+    rows = ig._union(
+        [store.read(t).select(F.lit(t).alias("table_name"), F.lit(1).alias("k"),
+                              F.lit(0).alias("r")) for t in specs.CORE_ORDER]
+        + [store.read("_quarantine").select("table_name", F.lit(0).alias("k"),
+                                            F.lit(1).alias("r"))])
     names = store.spark.createDataFrame([(t,) for t in specs.CORE_ORDER], "table_name string")
-    return (names.join(kept, "table_name", "left").join(rej, "table_name", "left")
+    counts = rows.groupBy("table_name").agg(F.sum("k").alias("rows_kept"),
+                                            F.sum("r").alias("rows_rejected"))
+    return (names.join(counts, "table_name", "left")
             .select("table_name",
                     F.coalesce("rows_kept", F.lit(0)).cast("bigint").alias("rows_kept"),
                     F.coalesce("rows_rejected", F.lit(0)).cast("bigint").alias("rows_rejected")))
 
 
-def _write_split(store: TableStore, kept: dict[str, DataFrame],
-                 rejected: dict[str, DataFrame]) -> None:
-    for table in specs.CORE_ORDER:
-        store.write(table, kept[table])
-    for i, table in enumerate(specs.CORE_ORDER):
-        writer = store.write if i == 0 else store.append
-        writer("_kept_index", kept[table].select(F.lit(table).alias("table_name"),
-                                                F.col(Y).alias("appraisal_yr")),
-               sort_by=("table_name",))
-        writer("_quarantine", _as_records(rejected[table], table), sort_by=("table_name",))
-
-
 def remove_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Delete parentless rows in one pass, parents first; rejects go to a quarantine table.
 
@@ -67,8 +66,7 @@ def remove_orphans(spark: SparkSession, root: str) -> DataFrame:
     """
     store = TableStore(spark, run_dir(spark, "remove_orphans"))
     kept, rejected = ig.remove_orphans(raw_core(spark, root))
-    _write_split(store, kept, rejected)
-    return _counts_from_store(store, "_kept_index", "_quarantine")
+    return _write_split(store, kept, rejected)
 
 
 def remove_orphans_to_fixpoint(spark: SparkSession, root: str,
@@ -138,8 +136,7 @@ def cascade_delete_accounts(spark: SparkSession, root: str,
     doomed = spark.createDataFrame(list(account_years), f"{A} string, {Y} int")
     remaining = ig.cascade_delete(raw, doomed)
     store = TableStore(spark, run_dir(spark, "cascade_delete"))
-    for t in specs.CORE_ORDER:
-        store.write(t, remaining[t])
+    run_concurrently([lambda t=t: store.write(t, remaining[t]) for t in specs.CORE_ORDER])
     before = ig._union([raw[t].select(F.lit(t).alias("table_name"), F.lit(1).alias("d"))
                         for t in specs.CORE_ORDER])
     after = ig._union([store.read(t).select(F.lit(t).alias("table_name"), F.lit(-1).alias("d"))
@@ -157,8 +154,7 @@ def purge_year(spark: SparkSession, root: str, year: int = 2019) -> DataFrame:
     """
     store = TableStore(spark, run_dir(spark, "purge_year"))
     raw = raw_core(spark, root)
-    for t in specs.CORE_ORDER:
-        store.write(t, raw[t])
+    run_concurrently([lambda t=t: store.write(t, raw[t]) for t in specs.CORE_ORDER])
     before = ig._union([store.read(t).select(F.lit(t).alias("table_name"), F.lit(1).alias("d"))
                         for t in specs.CORE_ORDER]).groupBy("table_name").agg(
         F.sum("d").alias("before")).checkpoint(eager=True)

@@ -24,8 +24,12 @@ class TableStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+    def read(self, table: str, schema=None) -> DataFrame:
+        """The stored table; with ``schema`` an empty or never-written table reads as no rows."""
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(self.path(table))
 
     def _writer(self, df: DataFrame, year_column: str, sort_by: Iterable[str]):
         sort_by = [c for c in sort_by if c in df.columns]
@@ -72,3 +76,20 @@ class TableStore:
         """Remove one year's rows from ``table``."""
         schema = self.read(table).drop(year_column).schema
         self.empty_year(table, schema, year, year_column)
+
+
+def run_concurrently(tasks, max_workers: int = 8) -> list:
+    """Run independent Spark actions from several threads so their jobs share the cluster.
+
+    Spark schedules jobs submitted from different threads side by side; for
+    many small writes this hides each job's fixed start-up cost.  Results come
+    back in task order and the first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
