@@ -310,19 +310,27 @@ def reload_year(spark: SparkSession, store: TableStore, new_raw: dict[str, DataF
     """
     from taxroll.plans.core import dedup_core
 
+    from taxroll.plans.core import LOAD_LEVELS
+
+    shared_dir(spark)
     kept: dict[str, DataFrame] = {}
-    for t in specs.CORE_ORDER:
+
+    def clean(t: str) -> DataFrame:
         spec = specs.CORE_TABLES[t]
         df = dedup_core(new_raw[t], spec).dropna(subset=list(spec.key))
         if spec.parent:
             df = df.join(kept[spec.parent].select(*spec.parent_key), list(spec.parent_key),
                          "left_semi")
-        kept[t] = df.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else df
-    wrong = sum(kept[t].where(F.col(Y) != year).count() for t in specs.CORE_ORDER)
+        return df.checkpoint(eager=True)
+
+    for level in LOAD_LEVELS:
+        kept.update(zip(level, run_concurrently([lambda t=t: clean(t) for t in level])))
+    wrong = sum(run_concurrently([lambda t=t: kept[t].where(F.col(Y) != year).count()
+                                  for t in specs.CORE_ORDER]))
     if wrong:
         raise BatchRejected(f"{wrong} rows of the batch are not of year {year}")
-    for t in specs.CORE_ORDER:
-        store.replace_years(t, kept[t], [year])
+    for level in LOAD_LEVELS:
+        run_concurrently([lambda t=t: store.replace_years(t, kept[t], [year]) for t in level])
 
 
 REPLACE_YEAR_SQL = "\nUNION ALL\n".join(
