@@ -18,6 +18,7 @@ from taxroll import specs
 from taxroll.functions import cleaning as fx
 from taxroll.operators.dedup import keep_least_per_key
 from taxroll.plans import sqlparts as sq
+from taxroll.plans.views import view
 from taxroll.sources.tables import read_raw
 
 A, Y = specs.ACCOUNT, specs.YEAR
@@ -62,14 +63,19 @@ def clean_account_info(spark: SparkSession, root: str) -> DataFrame:
     The least raw row of a repeated key wins; text keeps case, spaces and
     accents except the load's width cuts.
     """
-    return dedup_core(read_raw(spark, root, "account_info"), specs.ACCOUNT_INFO)
+    return view(spark, root, "clean_account_info",
+                lambda: dedup_core(read_raw(spark, root, "account_info"), specs.ACCOUNT_INFO))
 
 
 def clean_account_values(spark: SparkSession, root: str) -> DataFrame:
     """Account values, typed, one per (account_num, appraisal_yr) present in account_info."""
-    values = dedup_core(read_raw(spark, root, "account_apprl_year"), specs.ACCOUNT_APPRL_YEAR)
-    accounts = read_raw(spark, root, "account_info").select(A, fx.lenient_int(Y).alias(Y))
-    return values.join(accounts, [A, Y], "left_semi")
+    def build() -> DataFrame:
+        values = dedup_core(read_raw(spark, root, "account_apprl_year"),
+                            specs.ACCOUNT_APPRL_YEAR)
+        accounts = read_raw(spark, root, "account_info").select(A, fx.lenient_int(Y).alias(Y))
+        return values.join(accounts, [A, Y], "left_semi")
+
+    return view(spark, root, "clean_account_values", build)
 
 
 def clean_account_values_report(spark: SparkSession, root: str) -> DataFrame:
@@ -96,11 +102,17 @@ class CoreTables:
     table is only planned when a query asks for it.
     """
 
+    def __new__(cls, spark: SparkSession, root: str):
+        return view(spark, root, "core_tables", lambda: super(CoreTables, cls).__new__(cls))
+
     def __init__(self, spark: SparkSession, root: str):
+        if getattr(self, "_ready", False):
+            return
         self.spark = spark
         self.root = root
         self._deduped: dict[str, DataFrame] = {}
         self._kept: dict[str, DataFrame] = {}
+        self._ready = True
 
     def raw(self, table: str) -> DataFrame:
         return read_raw(self.spark, self.root, table)

@@ -18,6 +18,7 @@ from taxroll import specs
 from taxroll.functions import cleaning as fx
 from taxroll.operators.dedup import keep_least_per_key
 from taxroll.plans import sqlparts as sq
+from taxroll.plans.views import view
 from taxroll.sources.tables import read_raw
 
 log = logging.getLogger(__name__)
@@ -68,7 +69,8 @@ def dedup_notices(raw: DataFrame) -> DataFrame:
 
 def loaded_notices(spark: SparkSession, root: str) -> DataFrame:
     """The notice table as the load stores it: typed, one row per year, account and type."""
-    return type_notices(dedup_notices(read_raw(spark, root, TABLE)))
+    return view(spark, root, "loaded_notices",
+                lambda: type_notices(dedup_notices(read_raw(spark, root, TABLE))))
 
 
 def load_notices(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:

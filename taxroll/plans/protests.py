@@ -16,6 +16,7 @@ from taxroll import specs
 from taxroll.functions import cleaning as fx
 from taxroll.operators.dedup import keep_least_per_key, top_duplicate_keys
 from taxroll.plans import sqlparts as sq
+from taxroll.plans.views import view
 from taxroll.sources.tables import read_raw
 
 TABLE = "appraisal_review_board"
@@ -73,7 +74,8 @@ def dedup_protests(raw: DataFrame) -> DataFrame:
 
 def loaded_protests(spark: SparkSession, root: str) -> DataFrame:
     """The protest table as the load stores it (typed, one row per key)."""
-    return type_protests(dedup_protests(read_raw(spark, root, TABLE)))
+    return view(spark, root, "loaded_protests",
+                lambda: type_protests(dedup_protests(read_raw(spark, root, TABLE))))
 
 
 def null_key_counts(raw: DataFrame) -> DataFrame:

@@ -1,0 +1,31 @@
+"""Per-session memo of the loaded views of a raw root.
+
+Building a cleaned view (typing ~100 columns, ranking rows, checking parents)
+is a sizeable logical plan, and PySpark analyses every step as it is built.
+Reusing the same DataFrame object across queries of a session lets Spark skip
+re-analysing it; the data itself is still read by each query (nothing is
+cached in memory).  Raw roots are treated as snapshots: call :func:`forget`
+after files under a root change.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import SparkSession
+
+_VIEWS: dict[tuple, object] = {}
+
+
+def view(spark: SparkSession, root: str, name: str, build: Callable[[], object]):
+    key = (id(spark), spark.sparkContext.applicationId, root.rstrip("/"), name)
+    if key not in _VIEWS:
+        _VIEWS[key] = build()
+    return _VIEWS[key]
+
+
+def forget(root: str | None = None) -> None:
+    """Drop memoized views of ``root`` (or of every root)."""
+    for key in list(_VIEWS):
+        if root is None or key[2] == root.rstrip("/"):
+            del _VIEWS[key]
