@@ -708,3 +708,50 @@ FROM {_CV} GROUP BY account_num
 HAVING len(list_filter(range(min(appraisal_yr), max(appraisal_yr) + 1),
                        lambda x: NOT list_contains(list(appraisal_yr), x))) > 0
 """
+
+
+def exemption_totals_by_code(spark: SparkSession, root: str) -> DataFrame:
+    """Roll-wide applied exemptions per year, exemption code and taxing entity.
+
+    Tracks how much taxable value each kind of exemption removes, year by
+    year: accounts carrying the code and the summed applied amount.
+    """
+    ex = CoreTables(spark, root).kept("acct_exempt_value")
+    per_entity = F.explode(F.array(*[
+        F.struct(F.lit(entity).alias("entity"), F.col(c).alias("amount"))
+        for c, entity in specs.EXEMPT_VALUE_ENTITIES]))
+    rows = ex.select(Y, "exemption_cd", per_entity.alias("e")).select(Y, "exemption_cd", "e.*")
+    return (rows.groupBy(Y, "exemption_cd", "entity")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("accounts"),
+                 F.sum("amount").cast("decimal(25,2)").alias("applied_total")))
+
+
+def protest_reduction_by_neighbourhood(spark: SparkSession, root: str) -> DataFrame:
+    """Per protest year and neighbourhood: protests, protests reduced and value reduced.
+
+    Protests are matched to the account's owner row of the same year; a
+    protest with no such row falls in the NULL neighbourhood.
+    """
+    p = loaded_protests(spark, root).withColumn("reduction", reduction())
+    info = clean_account_info(spark, root).select(
+        A, F.col(Y).alias("protest_yr"), blank_group("nbhd_cd").alias("nbhd_cd"))
+    j = p.join(info, [A, "protest_yr"], "left")
+    return (j.groupBy("protest_yr", "nbhd_cd")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("protests"),
+                 F.count_if(F.col("reduction") > 0).cast("bigint").alias("reduced"),
+                 F.sum("reduction").cast("decimal(25,2)").alias("total_reduction")))
+
+
+EXEMPTION_TOTALS_BY_CODE_SQL = _kept("acct_exempt_value") + "\n" + "\nUNION ALL\n".join(
+    f"SELECT appraisal_yr, exemption_cd, '{entity}' AS entity, count(*) AS accounts, "
+    f"sum({c}) AS applied_total FROM acct_exempt_value_kept GROUP BY ALL"
+    for c, entity in specs.EXEMPT_VALUE_ENTITIES)
+
+PROTEST_REDUCTION_BY_NEIGHBOURHOOD_SQL = f"""
+SELECT p.protest_yr, {_blank('i.nbhd_cd')} AS nbhd, count(*) AS protests,
+       count(*) FILTER (WHERE p.notified_val - coalesce(p.panel_val, p.new_val, p.notified_val)
+                        > 0) AS reduced,
+       sum(p.notified_val - coalesce(p.panel_val, p.new_val, p.notified_val)) AS total_reduction
+FROM {_LP} p LEFT JOIN {_CI} i ON i.account_num = p.account_num AND i.appraisal_yr = p.protest_yr
+GROUP BY p.protest_yr, nbhd
+"""
