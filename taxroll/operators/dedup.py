@@ -30,6 +30,24 @@ def least_row_order(columns: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in columns]
 
 
+def row_order_key(columns: Sequence[str]) -> Column:
+    """One binary value that sorts like the text columns in order, NULL after any text.
+
+    Each value is written as ``01`` + its UTF-8 bytes (a NUL character doubled
+    as ``00 01``) + ``00 00``, and NULL as ``02``; the encoding is prefix-free and
+    byte order equals code-point order, so comparing keys byte by byte compares
+    the rows column by column.  One binary sort key keeps the sort compact and
+    inside generated code however many columns a table has.
+    """
+    parts = []
+    for c in columns:
+        text = F.col(c).cast("string")
+        escaped = F.encode(F.replace(text, F.lit("\u0000"), F.lit("\u0000\u0001")), "UTF-8")
+        parts.append(F.when(text.isNull(), F.lit(b"\x02"))
+                     .otherwise(F.concat(F.lit(b"\x01"), escaped, F.lit(b"\x00\x00"))))
+    return F.concat(*parts)
+
+
 def keep_first_per_key(df: DataFrame, keys: Sequence[ColumnLike],
                        order: Sequence[Column]) -> DataFrame:
     """Keep the first row of each key under ``order``; NULL keys group together."""
@@ -42,7 +60,7 @@ def keep_least_per_key(df: DataFrame, keys: Sequence[ColumnLike],
                        priority: Sequence[Column] = ()) -> DataFrame:
     """One row per key: highest ``priority`` first, then the least raw row in file order."""
     raw_columns = list(raw_columns if raw_columns is not None else df.columns)
-    return keep_first_per_key(df, keys, [*priority, *least_row_order(raw_columns)])
+    return keep_first_per_key(df, keys, [*priority, row_order_key(raw_columns).asc()])
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], count_name: str = "occurrences",

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from taxroll import specs
 from taxroll.functions import cleaning as fx
-from taxroll.operators.dedup import keep_first_per_key
+from taxroll.operators.dedup import keep_first_per_key, row_order_key
 from taxroll.plans import notices as nt
 from taxroll.plans import protests as pr
 from taxroll.plans import sqlparts as sq
@@ -61,7 +61,7 @@ def with_raw(batch: DataFrame, raw_columns: Sequence[str]) -> list[Column]:
 
 
 def merge_order(raw_columns: Sequence[str]) -> list[Column]:
-    return [F.col(PRIORITY).desc(), *[F.col(f"{RAW}_{c}").asc_nulls_last() for c in raw_columns]]
+    return [F.col(PRIORITY).desc(), row_order_key([f"{RAW}_{c}" for c in raw_columns]).asc()]
 
 
 def merge_into(store: TableStore, table: str, staged: DataFrame, keys: Sequence[str],
