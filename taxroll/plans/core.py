@@ -183,6 +183,34 @@ def load_counts(core: CoreTables, store: "TableStore") -> DataFrame:
     return out
 
 
+class ExportCoreTables(CoreTables):
+    """The core tables read from yearly CSV export folders instead of Parquet snapshots."""
+
+    def __new__(cls, spark: SparkSession, root: str, year: int | None = None):
+        return object.__new__(cls)
+
+    def __init__(self, spark: SparkSession, root: str, year: int | None = None):
+        self.spark = spark
+        self.root = root
+        self.year = year
+        self._deduped = {}
+        self._kept = {}
+        self._raw: dict[str, DataFrame] = {}
+
+    def raw(self, table: str) -> DataFrame:
+        from taxroll.functions.columns import align_schema
+        from taxroll.sources.csv_exports import scan_yearly_exports
+
+        if table not in self._raw:
+            try:
+                raw = scan_yearly_exports(self.spark, self.root, table, self.year)
+            except FileNotFoundError:
+                raw = self.spark.createDataFrame(
+                    [], ", ".join(f"`{c}` string" for c in specs.RAW_COLUMNS[table]))
+            self._raw[table] = align_schema(raw, specs.RAW_COLUMNS[table])
+        return self._raw[table]
+
+
 # Write order of the core load: each level's tables only depend on earlier levels.
 LOAD_LEVELS = (("account_info",), specs.ACCOUNT_LEVEL_CHILDREN, specs.DETAIL_CHILDREN)
 
@@ -219,6 +247,17 @@ def write_core_store(core: CoreTables, store: "TableStore") -> None:
         run_concurrently([lambda t=t: load(t) for t in level])
 
 
+def load_core_from_exports(spark: SparkSession, export_root: str, store_root: str,
+                           year: int | None = None) -> DataFrame:
+    """The core load straight from yearly CSV export folders (all years, or one)."""
+    from taxroll.store import TableStore
+
+    store = TableStore(spark, store_root)
+    core = ExportCoreTables(spark, export_root, year)
+    write_core_store(core, store)
+    return load_counts(core, store)
+
+
 def load_core_tables(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Load the nine core exports into a year-partitioned typed store.
 

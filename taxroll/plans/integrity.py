@@ -168,6 +168,28 @@ def purge_year(spark: SparkSession, root: str, year: int = 2019) -> DataFrame:
                     .cast("bigint").alias("rows_removed")))
 
 
+def purge_store(spark: SparkSession, store_root: str, year: int | None = None,
+                tables=specs.CORE_ORDER) -> DataFrame:
+    """Remove one year (or every row) from stored core tables, children first.
+
+    Rows removed per table are counted before anything is removed.  Notices
+    and protests live elsewhere and stay.
+    """
+    store = TableStore(spark, store_root)
+    before = ig._union([
+        store.read(t).where(F.col(Y) == year if year is not None else F.lit(True))
+        .select(F.lit(t).alias("table_name")) for t in tables]).groupBy("table_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows_removed")).collect()
+    for t in reversed(list(tables)):
+        if year is None:
+            schema = store.read(t).schema
+            spark.createDataFrame([], schema).write.mode("overwrite").parquet(store.path(t))
+        else:
+            store.purge_year(t, year)
+    return spark.createDataFrame([(r.table_name, r.rows_removed) for r in before],
+                                 "table_name string, rows_removed bigint")
+
+
 def property_details(spark: SparkSession, root: str) -> DataFrame:
     """Raw residential detail rows whose bridge key exists, as the dossier shows them.
 

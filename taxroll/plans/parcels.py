@@ -161,13 +161,18 @@ def geometry_json(g: Column) -> Column:
 
 
 def parcel_geojson(spark: SparkSession, root: str, now: str | None = None) -> DataFrame:
+    """Repaired, WGS84, rounded GeoJSON Feature text per kept parcel feature."""
+    return features_to_geojson(features(spark, root), now)
+
+
+def features_to_geojson(feature_rows: DataFrame, now: str | None = None) -> DataFrame:
     """Repaired, WGS84, rounded GeoJSON Feature text per kept feature, with lineage fields.
 
     Geometry is repaired in layer coordinates (planar), then converted to
     longitude and latitude and rounded to six decimals.  Dropped features are
     left out; a NULL geometry is kept as ``null``.
     """
-    repaired = geo.repair_features(features(spark, root)).where(F.col("status") != "dropped")
+    repaired = geo.repair_features(feature_rows).where(F.col("status") != "dropped")
     params = geo.lcc_parameters(F.col("crs_wkt"))
     staged = repaired.select("*", params.alias("_p"))
     staged = staged.select("*", geo.lcc_constants(F.col("_p")).alias("_k"))
@@ -199,10 +204,24 @@ def export_parcel_geojson(spark: SparkSession, root: str, out_root: str | None =
     Returns the documents; the files are written by the executors first, and
     a rerun overwrites the same paths.
     """
+    return write_geojson(spark, parcel_geojson(spark, root, now), out_root)
+
+
+def export_shapefile_geojson(spark: SparkSession, shapefile_root: str,
+                             out_root: str | None = None, now: str | None = None) -> DataFrame:
+    """Every feature of every shapefile layer under a folder, written as GeoJSON documents."""
+    from taxroll.sources.shapefiles import scan_shapefiles
+
+    docs = features_to_geojson(scan_shapefiles(spark, shapefile_root), now)
+    return write_geojson(spark, docs, out_root)
+
+
+def write_geojson(spark: SparkSession, docs: DataFrame, out_root: str | None = None
+                  ) -> DataFrame:
+    """Write each document to ``{folder}/{layer}/{id}.geojson`` and return the documents."""
     from taxroll.operators.documents import write_documents
     from taxroll.session import run_dir
 
-    docs = parcel_geojson(spark, root, now)
     target = out_root or run_dir(spark, "geojson")
     rel = F.concat_ws("/", "folder_name", "shapefile_name",
                       F.concat(F.col("feature_id"), F.lit(".geojson")))

@@ -7,14 +7,15 @@ import pyarrow.parquet as pq
 
 from compare import assert_same_rows
 from taxroll import specs
-from taxroll.plans.core import CoreTables
+from taxroll.plans.core import CoreTables, load_core_from_exports
+from taxroll.plans.integrity import purge_store
 from taxroll.store import TableStore
 from taxroll.streaming.exports import ingest_new_files
 
 TABLES = ("account_info", "account_apprl_year", "taxable_object", "res_detail")
 
 
-def export_year(raw_root, out_root, year, as_read_root):
+def export_year(raw_root, out_root, year, as_read_root, tables=TABLES):
     """Write one year of the raw tables as a CSV export folder with upper-case headers.
 
     CSV cannot tell an empty text from a missing one, so the same rows are also
@@ -23,7 +24,7 @@ def export_year(raw_root, out_root, year, as_read_root):
     folder = os.path.join(out_root, f"DCAD{year}_CURRENT")
     os.makedirs(folder, exist_ok=True)
     os.makedirs(as_read_root, exist_ok=True)
-    for t in TABLES:
+    for t in tables:
         df = pq.read_table(f"{raw_root}/{t}.parquet").to_pandas()
         df = df[df["appraisal_yr"] == str(year)]
         upper = df.copy()
@@ -52,3 +53,26 @@ def test_new_years_loaded_and_rerun_reads_nothing(spark, root):
         want = core.kept(t)
         got = store.read(t).select(*want.columns)
         assert_same_rows(got, [tuple(r) for r in want.collect()])
+
+
+def test_core_load_from_csv_exports_then_purge(spark, root):
+    scratch = tempfile.mkdtemp(prefix="run-csvload-", dir="/tmp")
+    exports, store_root, seen = (os.path.join(scratch, p) for p in ("exports", "store", "seen"))
+    for year in (2024, 2025):
+        export_year(root, exports, year, seen, specs.CORE_ORDER)
+    counts = {(r.table_name, r.appraisal_yr): r for r in
+              load_core_from_exports(spark, exports, store_root).collect()}
+    store = TableStore(spark, store_root)
+    core = CoreTables(spark, seen)
+    for t in specs.CORE_ORDER:
+        want = core.kept(t)
+        assert_same_rows(store.read(t).select(*want.columns), [tuple(r) for r in want.collect()])
+        for year in (2024, 2025):
+            assert counts[(t, year)].rows_kept == want.where(f"appraisal_yr = {year}").count()
+    removed = {r.table_name: r.rows_removed for r in
+               purge_store(spark, store_root, 2024).collect()}
+    assert removed["land"] == core.kept("land").where("appraisal_yr = 2024").count()
+    assert store.read("land").where("appraisal_yr = 2024").count() == 0
+    assert store.read("land").where("appraisal_yr = 2025").count() > 0
+    purge_store(spark, store_root)
+    assert all(store.read(t).count() == 0 for t in specs.CORE_ORDER)
