@@ -4,7 +4,8 @@ Each analysis is one DataFrame plan over the tables as the loads keep them
 (typed, one row per key, orphans removed where stated).  Children are
 aggregated to their join key before they are joined, so joins never multiply
 rows, and every join is an equi-join on ``(account_num, appraisal_yr, ...)``.
-Medians are exact (``percentile``, which combines value counts map-side).
+Medians are exact; large groups are answered without gathering them into one
+task (see :mod:`taxroll.operators.quantiles`).
 """
 
 from __future__ import annotations
@@ -14,10 +15,12 @@ from pyspark.sql import functions as F
 
 from taxroll import specs
 from taxroll.functions import cleaning as fx
+from taxroll.operators.quantiles import with_percentiles
 from taxroll.plans import sqlparts as sq
 from taxroll.plans.core import CoreTables, clean_account_info, clean_account_values
 from taxroll.plans.notices import loaded_notices
 from taxroll.plans.protests import final_value, loaded_protests, reduction
+from taxroll.sources.tables import read_raw
 
 A, Y = specs.ACCOUNT, specs.YEAR
 
@@ -27,6 +30,11 @@ def blank_group(c: str) -> Column:
     return F.when(F.trim(F.col(c)) != "", F.col(c))
 
 
+def raw_rows(spark: SparkSession, root: str, table: str) -> int:
+    """Rows of a raw table (answered from Parquet footers): a bound on any group's size."""
+    return read_raw(spark, root, table).count()
+
+
 def roll(spark: SparkSession, root: str) -> DataFrame:
     """Owner rows joined to value rows on (account_num, appraisal_yr)."""
     return clean_account_info(spark, root).join(
@@ -216,10 +224,11 @@ def value_change_outliers(spark: SparkSession, root: str, threshold: float = 0.5
 def area_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Count, total and exact median total value per year and neighbourhood."""
     r = roll(spark, root).select(Y, blank_group("nbhd_cd").alias("nbhd_cd"), "tot_val")
-    return r.groupBy(Y, "nbhd_cd").agg(
+    agg = r.groupBy(Y, "nbhd_cd").agg(
         F.count(F.lit(1)).cast("bigint").alias("accounts"),
-        F.sum("tot_val").cast("decimal(25,2)").alias("total_value"),
-        F.percentile(F.col("tot_val").cast("double"), 0.5).cast("double").alias("median_value"))
+        F.sum("tot_val").cast("decimal(25,2)").alias("total_value"))
+    return with_percentiles(agg, r, [Y, "nbhd_cd"], "tot_val", [0.5], ["median_value"],
+                            bound=raw_rows(spark, root, "account_apprl_year"))
 
 
 # The search the roll's indexes serve: 2025 homes in one city, by value, bedrooms and pool.
@@ -320,9 +329,9 @@ def land_value_per_area(spark: SparkSession, root: str) -> DataFrame:
             .select(Y, F.when(zoning != "", zoning).alias("zoning"),
                     (F.col("val_amt").cast("double") / F.col("area_size").cast("double"))
                     .alias("per_sqft")))
-    return rows.groupBy(Y, "zoning").agg(
-        F.count(F.lit(1)).cast("bigint").alias("sections"),
-        F.percentile("per_sqft", 0.5).cast("double").alias("median_per_sqft"))
+    agg = rows.groupBy(Y, "zoning").agg(F.count(F.lit(1)).cast("bigint").alias("sections"))
+    return with_percentiles(agg, rows, [Y, "zoning"], "per_sqft", [0.5], ["median_per_sqft"],
+                            bound=raw_rows(spark, root, "land"))
 
 
 def mobile_home_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -406,10 +415,11 @@ def commercial_value_by_class(spark: SparkSession, root: str) -> DataFrame:
                       F.col("mkt_val").cast("double") / F.col("gross_bldg_area").cast("double"))
     rows = com.select(Y, F.when(F.col("bldg_class_desc") != "", F.col("bldg_class_desc"))
                       .alias("bldg_class_desc"), "mkt_val", per_sqft.alias("per_sqft"))
-    return rows.groupBy(Y, "bldg_class_desc").agg(
+    agg = rows.groupBy(Y, "bldg_class_desc").agg(
         F.count(F.lit(1)).cast("bigint").alias("structures"),
-        F.sum("mkt_val").cast("decimal(25,2)").alias("total_mkt_val"),
-        F.percentile("per_sqft", 0.5).cast("double").alias("median_per_sqft"))
+        F.sum("mkt_val").cast("decimal(25,2)").alias("total_mkt_val"))
+    return with_percentiles(agg, rows, [Y, "bldg_class_desc"], "per_sqft", [0.5],
+                            ["median_per_sqft"], bound=raw_rows(spark, root, "com_detail"))
 
 
 def account_year_gaps(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from taxroll import specs
 from taxroll.functions import cleaning as fx
 from taxroll.operators.dedup import keep_least_per_key, top_duplicate_keys
+from taxroll.operators.quantiles import with_percentiles
 from taxroll.plans import sqlparts as sq
 from taxroll.plans.views import view
 from taxroll.sources.tables import read_raw
@@ -259,16 +260,15 @@ def protest_timelines(spark: SparkSession, root: str) -> DataFrame:
     d = p.select("protest_yr", "resolved_dt",
                  F.datediff("hearing_dt", rcvd).alias("hearing_days"),
                  F.datediff(F.to_date("resolved_dt"), rcvd).alias("resolve_days"))
-    return (d.groupBy("protest_yr")
-            .agg(F.percentile("hearing_days", 0.5).alias("median_hearing_days"),
-                 F.percentile("hearing_days", 0.9).alias("p90_hearing_days"),
-                 F.percentile("resolve_days", 0.5).alias("median_resolve_days"),
-                 F.percentile("resolve_days", 0.9).alias("p90_resolve_days"),
-                 F.count_if(F.col("resolved_dt").isNull()).alias("open_protests"))
-            .select("protest_yr", *[F.col(c).cast("double") for c in
-                                    ("median_hearing_days", "p90_hearing_days",
-                                     "median_resolve_days", "p90_resolve_days")],
-                    F.col("open_protests").cast("bigint")))
+    agg = d.groupBy("protest_yr").agg(
+        F.count_if(F.col("resolved_dt").isNull()).cast("bigint").alias("open_protests"))
+    bound = read_raw(spark, root, TABLE).count()
+    agg = with_percentiles(agg, d, ["protest_yr"], "hearing_days", [0.5, 0.9],
+                           ["median_hearing_days", "p90_hearing_days"], bound=bound)
+    agg = with_percentiles(agg, d, ["protest_yr"], "resolve_days", [0.5, 0.9],
+                           ["median_resolve_days", "p90_resolve_days"], bound=bound)
+    return agg.select("protest_yr", "median_hearing_days", "p90_hearing_days",
+                      "median_resolve_days", "p90_resolve_days", "open_protests")
 
 
 def protest_panel_workload(spark: SparkSession, root: str) -> DataFrame:
