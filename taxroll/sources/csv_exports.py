@@ -1,7 +1,7 @@
 """Yearly CSV exports: discover files, read headers, and load tables across year folders.
 
-Layout: core exports sit in folders whose name holds ``DCAD`` and a four-digit
-year (``DCAD2024_CURRENT/LAND.CSV``); notice exports sit in folders named by
+Layout: core exports sit in folders named by a letter prefix and a four-digit
+year (``ROLL2024_CURRENT/LAND.CSV``); notice exports sit in folders named by
 the year alone (``appraisal_notices/2024/BPP_APPRAISAL_NOTICE_DATA.csv``).
 A file belongs to a table when its whole file name (any letter case) is the
 table's name, so ``old_land.csv`` is never read as ``land``.  Empty files are
@@ -30,7 +30,7 @@ from taxroll.session import ship_with_tasks
 
 log = logging.getLogger(__name__)
 
-CORE_YEAR_FOLDER = r"(?i)DCAD([0-9]{4})"
+CORE_YEAR_FOLDER = r"(?i)^[A-Z]+([0-9]{4})(_.*)?$"
 NOTICE_YEAR_FOLDER = r"^([0-9]{4})$"
 CORRUPT = "_corrupt_record"
 
@@ -56,7 +56,7 @@ def split_header(line: str) -> list[str]:
 
 
 def folder_year(path):
-    """The year named by a file's folder (``DCAD2024_CURRENT`` or ``2024``), else NULL."""
+    """The year named by a file's folder (``ROLL2024_CURRENT`` or ``2024``), else NULL."""
     folder = F.regexp_extract(path, r"/([^/]+)/[^/]+$", 1)
     core_year = F.regexp_extract(folder, CORE_YEAR_FOLDER, 1)
     notice_year = F.regexp_extract(folder, NOTICE_YEAR_FOLDER, 1)

@@ -19,12 +19,12 @@ def write(root, rel, text):
 def exports():
     # made-up export folders with the layouts and mistakes the loader must handle
     root = tempfile.mkdtemp(prefix="run-csv-", dir="/tmp")
-    write(root, "DCAD2024_CURRENT/LAND.CSV",
+    write(root, "ROLL2024_CURRENT/LAND.CSV",
           'ACCOUNT_NUM,SECTION_NUM,ZONING\n00000000000000012,1,"R-1, single"\n')
-    write(root, "DCAD2025_CURRENT/Land.csv",
+    write(root, "ROLL2025_CURRENT/Land.csv",
           'ZONING,ACCOUNT_NUM,SECTION_NUM,APPRAISAL_YR\n"line\nbreak",00000000000000034,2,2026\n')
-    write(root, "DCAD2025_CURRENT/old_land.csv", "ACCOUNT_NUM,SECTION_NUM,ZONING\nX,9,BAD\n")
-    write(root, "DCAD2023_CURRENT/LAND.CSV", "")
+    write(root, "ROLL2025_CURRENT/old_land.csv", "ACCOUNT_NUM,SECTION_NUM,ZONING\nX,9,BAD\n")
+    write(root, "ROLL2023_CURRENT/LAND.CSV", "")
     write(root, "misc/LAND.CSV", "ACCOUNT_NUM,SECTION_NUM,ZONING\nY,9,NOYEAR\n")
     write(root, "esc/2024/NOTE.csv", 'ID,TEXT\n1,"a \\"b\\" c"\n')
     write(root, "esc/2025/NOTE.csv", 'ID,TEXT\n2,"a ""b"" c"\n')
@@ -49,7 +49,7 @@ def test_both_escape_styles_read_the_same(spark, exports):
 
 
 def test_leading_zeros_kept_by_inferred_read(spark, exports):
-    df = cx.scan_csv_inferred(spark, [os.path.join(exports, "DCAD2024_CURRENT/LAND.CSV")],
+    df = cx.scan_csv_inferred(spark, [os.path.join(exports, "ROLL2024_CURRENT/LAND.CSV")],
                               keep_text=("account_num",))
     assert df.first()["ACCOUNT_NUM"] == "00000000000000012"
 
@@ -58,6 +58,6 @@ def test_header_drift(spark, exports):
     out = {r.path.rsplit("/", 2)[-2]: r for r in
            cx.header_drift(spark, exports, {"land": ["account_num", "section_num", "zoning"]})
            .collect()}
-    assert out["DCAD2024_CURRENT"].status == "identical"
-    assert out["DCAD2025_CURRENT"].status == "different"
-    assert out["DCAD2025_CURRENT"].extra_columns == ["appraisal_yr"]
+    assert out["ROLL2024_CURRENT"].status == "identical"
+    assert out["ROLL2025_CURRENT"].status == "different"
+    assert out["ROLL2025_CURRENT"].extra_columns == ["appraisal_yr"]

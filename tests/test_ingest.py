@@ -21,7 +21,7 @@ def export_year(raw_root, out_root, year, as_read_root, tables=TABLES):
     CSV cannot tell an empty text from a missing one, so the same rows are also
     written to ``as_read_root`` with empty texts as NULL: what a reader sees.
     """
-    folder = os.path.join(out_root, f"DCAD{year}_CURRENT")
+    folder = os.path.join(out_root, f"ROLL{year}_CURRENT")
     os.makedirs(folder, exist_ok=True)
     os.makedirs(as_read_root, exist_ok=True)
     for t in tables:
