@@ -115,8 +115,3 @@ def norm_name(c: str | Column) -> Column:
     """Names compared loosely: trimmed, upper-cased, inner runs of spaces collapsed."""
     return F.upper(F.trim(F.regexp_replace(_col(c), " +", " ")))
 
-
-def empty_to_null(c: str | Column) -> Column:
-    """NULL for NULL or text that is empty after trimming."""
-    c = _col(c)
-    return F.when(F.trim(c) != "", c)

@@ -9,8 +9,6 @@ same columns and Spark reuses the partitioning between stages.
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,8 +51,6 @@ def dedup_core(raw: DataFrame, spec: specs.TableSpec) -> DataFrame:
     return type_core(keep_least_per_key(raw, core_key_columns(spec), raw_cols), spec)
 
 
-def with_typed_year(raw: DataFrame, name: str = "__year") -> DataFrame:
-    return raw.withColumn(name, fx.lenient_int(Y))
 
 
 def clean_account_info(spark: SparkSession, root: str) -> DataFrame:
@@ -132,23 +128,7 @@ class CoreTables:
             self._kept[table] = df
         return self._kept[table]
 
-    @cached_property
-    def account_info(self) -> DataFrame:
-        return self.kept("account_info")
-
 
-def load_plan(core: CoreTables) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """For each core table: (kept rows, rows set aside as orphans)."""
-    out = {}
-    for table in specs.CORE_ORDER:
-        spec = specs.CORE_TABLES[table]
-        deduped = core.deduped(table)
-        kept = core.kept(table)
-        rejects = deduped.join(kept.select(*spec.key), list(spec.key), "left_anti") \
-            if spec.parent else deduped.where(
-                F.greatest(*[F.col(k).isNull() for k in spec.key]))
-        out[table] = (kept, rejects)
-    return out
 
 
 def load_counts(core: CoreTables, store: "TableStore") -> DataFrame:

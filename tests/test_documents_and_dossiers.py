@@ -92,3 +92,17 @@ def test_dossier_of_lonely_account_and_old_protest(spark):
         keys = [(r["tax_obj_id"], r["seq_num"]) for r in page]
         assert keys == sorted(keys)
     assert json.loads(a2[0].document)["summary"]["total_records"] == 27
+
+
+def test_rows_to_json_styles(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from taxroll.operators.documents import rows_to_json
+
+    df = spark.createDataFrame([("00012", Decimal("1.50"), dt.date(2025, 5, 9), None, "Zoë")],
+                               "a string, v decimal(15,2), d date, n string, t string")
+    row = json.loads(rows_to_json(df, "row").first().document)
+    typed = json.loads(rows_to_json(df, "typed").first().document)
+    assert row == {"a": "00012", "v": "1.50", "d": "2025-05-09", "n": None, "t": "Zoë"}
+    assert typed["v"] == 1.5 and typed["d"] == "2025-05-09" and typed["n"] is None
