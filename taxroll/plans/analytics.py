@@ -154,8 +154,15 @@ def protest_progression(spark: SparkSession, root: str) -> DataFrame:
 
 
 def notice_years(spark: SparkSession, root: str) -> DataFrame:
-    """The appraisal years present in the loaded notices (a handful of rows)."""
-    return loaded_notices(spark, root).select(Y).distinct()
+    """The appraisal years present in the loaded notices (a handful of rows).
+
+    Deduplication never removes a year, so the years come from a one-column
+    scan of the raw notices rather than from the deduplicated table.
+    """
+    from taxroll.plans.notices import notice_typed_column
+
+    return (read_raw(spark, root, "appraisal_notices")
+            .select(notice_typed_column(Y).alias(Y)).where(F.col(Y).isNotNull()).distinct())
 
 
 def reconcile_notices(spark: SparkSession, root: str) -> DataFrame:
