@@ -49,7 +49,7 @@ def mass_appraisal_estimate(spark: SparkSession, root: str, target_year: int = 2
     target_nbhd = info.where(F.col(Y) == target_year).select(A, "nbhd")
     trend = (steps.join(target_nbhd, A).groupBy("nbhd")
              .agg(F.percentile_approx("ratio", 0.5, 1000).alias("trend")))
-    global_trend = steps.agg(F.percentile_approx("ratio", 0.5, 1000).alias("g_trend"))
+    global_trend = steps.agg(F.percentile_approx("ratio", 0.5, 1000)).first()[0]  # one number
 
     # 2. latest known value per account, and the living area now
     latest = (history.withColumn("_r", F.row_number().over(
@@ -65,21 +65,20 @@ def mass_appraisal_estimate(spark: SparkSession, root: str, target_year: int = 2
         F.percentile_approx(F.when(F.col("area") > 0, F.col("v") / F.col("area")), 0.5, 1000)
         .alias("per_sqft"),
         F.percentile_approx("v", 0.5, 1000).alias("nbhd_median"))
-    global_median = priced.agg(F.percentile_approx("v", 0.5, 1000).alias("g_median"))
+    global_median = priced.agg(F.percentile_approx("v", 0.5, 1000)).first()[0]  # one number
 
     targets = (values.where((F.col(Y) == target_year) & (F.col("v") >= min_value))
                .select(A).join(target_nbhd, A, "left"))
     j = (targets.join(latest, A, "left")
          .join(now_area, A, "left")
          .join(trend, "nbhd", "left")
-         .join(nbhd_stats, "nbhd", "left")
-         .withColumn("_one", F.lit(1))
-         .join(F.broadcast(global_trend.withColumn("_one", F.lit(1))), "_one")
-         .join(F.broadcast(global_median.withColumn("_one", F.lit(1))), "_one"))
-    growth = F.pow(F.coalesce("trend", "g_trend", F.lit(1.0)),
+         .join(nbhd_stats, "nbhd", "left"))
+    g_trend = F.lit(global_trend).cast("double")
+    g_median = F.lit(global_median).cast("double")
+    growth = F.pow(F.coalesce(F.col("trend"), g_trend, F.lit(1.0)),
                    F.lit(target_year) - F.col("base_year"))
     carried = F.col("base") * growth
     fresh = F.coalesce(F.when(F.col("now_area") > 0, F.col("per_sqft") * F.col("now_area")),
-                       F.col("nbhd_median"), F.col("g_median"))
+                       F.col("nbhd_median"), g_median)
     predicted = F.greatest(F.coalesce(carried, fresh, F.lit(float(min_value))), F.lit(1.0))
     return j.select(A, predicted.cast("double").alias("predicted_val"))

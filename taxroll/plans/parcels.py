@@ -105,17 +105,16 @@ def parcel_coverage(spark: SparkSession, root: str) -> DataFrame:
     info = (clean_account_info(spark, root).where(F.trim("gis_parcel_id") != "")
             .select("appraisal_yr", "gis_parcel_id"))
     ids = features(spark, root).select(parcel_id().alias("gis_parcel_id")).dropna().distinct()
-    total_ids = ids.agg(F.count(F.lit(1)).alias("total_ids")).withColumn("_one", F.lit(1))
+    total_ids = ids.count()  # one number
     matched = info.join(ids.withColumn("_hit", F.lit(True)), "gis_parcel_id", "left")
     per_year = matched.groupBy("appraisal_yr").agg(
         F.count(F.lit(1)).alias("accounts"),
         F.count("_hit").alias("with_parcel"),
         F.count_distinct(F.when(F.col("_hit"), F.col("gis_parcel_id"))).alias("matched_ids"))
-    return (per_year.withColumn("_one", F.lit(1)).join(F.broadcast(total_ids), "_one", "left")
-            .select("appraisal_yr", F.col("accounts").cast("bigint"),
-                    F.col("with_parcel").cast("bigint"),
-                    (F.col("total_ids") - F.col("matched_ids")).cast("bigint")
-                    .alias("orphan_parcels")))
+    return per_year.select("appraisal_yr", F.col("accounts").cast("bigint"),
+                           F.col("with_parcel").cast("bigint"),
+                           (F.lit(total_ids) - F.col("matched_ids")).cast("bigint")
+                           .alias("orphan_parcels"))
 
 
 def parcel_values(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:

@@ -31,3 +31,22 @@ def test_projection_is_pruned_at_the_scan(spark, root):
     # feed reads only the columns it uses
     text = plan_text(protests.null_key_check(spark, root))
     assert "ReadSchema: struct<protest_yr:string,account_num:string>" in text
+
+
+def test_wide_jobs_have_no_pairwise_joins(spark, root):
+    from taxroll.plans import dossiers, entities, estimate, parcels
+
+    for df in (dossiers.build_account_dossiers(spark, root, now="t"),
+               dossiers.account_summaries(spark, root),
+               estimate.mass_appraisal_estimate(spark, root),
+               parcels.parcel_coverage(spark, root),
+               analytics.area_comparison(spark, root)):
+        text = plan_text(df)
+        assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+def test_dedup_limits_each_key_before_the_shuffle(spark, root):
+    df = core.clean_account_info(spark, root)
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in text
