@@ -1,14 +1,10 @@
-"""Connected components of a bipartite node-key graph, by iterated minimum labels.
+"""Connected components of a graph given as a table of edges.
 
-Links are given as ``(node, key)`` rows: two nodes are linked when they share
-a key.  Linking every node to its keys, rather than every pair of nodes that
-share a key, keeps the edge list linear in the data even when one key (a
-common owner name) is shared by a large share of all nodes.
-
-Each round moves labels two hops (node -> key -> node) with two grouped
-minimums, which Spark pre-aggregates map-side, so a hot key costs one partial
-row per task.  Every round's labels are checkpointed to the shared folder:
-lineage stays one round deep and a lost executor costs at most one round.
+Alternates two steps until nothing changes: every node links its larger
+neighbours to the smallest node it knows, then its smaller ones.  The distance
+to a component's smallest node roughly halves each time, so a chain of n nodes
+takes about log n rounds, and the edge list never grows.  Each round is
+checkpointed to the shared folder, so a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -19,28 +15,47 @@ from pyspark.sql import functions as F
 from taxroll.session import shared_dir
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 100
-                         ) -> DataFrame:
+def edge_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of ``edges`` (``a``, ``b``) except components' smallest.
+
+    ``component`` is the smallest node that can be reached.  Edges with a NULL
+    end or from a node to itself link nothing.
+    """
+    shared_dir(edges.sparkSession)
+    links = (edges.where("a <> b")
+             .select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
+             .distinct().checkpoint())
+    state = None
+    while True:
+        both = links.unionByName(links.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+        least = both.groupBy("hi").agg(F.min("lo").alias("least"))
+        up = (links.select(F.col("lo").alias("node"), F.col("hi").alias("other"))
+              .join(least.withColumnRenamed("hi", "node"), "node")
+              .select(F.col("other").alias("hi"), F.least("node", "least").alias("lo"))
+              .distinct())
+        least = up.groupBy("hi").agg(F.min("lo").alias("least"))
+        down = (up.join(least, "hi")
+                .select(F.explode(F.array(F.struct("hi", F.col("least").alias("lo")),
+                                          F.struct(F.col("lo").alias("hi"),
+                                                   F.col("least").alias("lo")))).alias("link"))
+                .select("link.*").where("hi <> lo").distinct())
+        links = down.checkpoint()
+        new_state = links.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))
+                              ).first()
+        if new_state == state:
+            return links.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
+        state = new_state
+
+
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``(node, component)`` where component is the smallest node id in the node's component.
 
-    ``nodes`` has one column ``node``; ``links`` has ``node`` and ``key``.
+    ``nodes`` has one column ``node``; ``links`` has ``node`` and ``key``: nodes that
+    share a key are linked.  Each node links to the smallest node of its key, never
+    to all others, so a key shared by many nodes stays linear.
     """
-    shared_dir(nodes.sparkSession)
-    links = links.select("node", "key").dropna().distinct().checkpoint(eager=True)
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")) \
-        .checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_label = (links.join(labels, "node").groupBy("key")
-                     .agg(F.min("label").alias("key_label")))
-        reached = (links.join(key_label, "key").groupBy("node")
-                   .agg(F.min("key_label").alias("reached")))
-        updated = (labels.join(reached, "node", "left")
-                   .select("node", F.least("label", F.coalesce("reached", "label")).alias("label"),
-                           (F.coalesce(F.col("reached"), F.col("label")) < F.col("label"))
-                           .alias("_changed"))
-                   .checkpoint(eager=True))
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    links = links.select("node", "key").dropna()
+    first = links.groupBy("key").agg(F.min("node").alias("b"))
+    found = edge_components(links.join(first, "key").select(F.col("node").alias("a"), "b"))
+    return (nodes.select("node").distinct().join(found, "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))
