@@ -106,14 +106,14 @@ def lcc_parameters(wkt: Column) -> Column:
 
     a = _wkt_number(wkt, r'SPHEROID\["[^"]*",\s*([-+0-9.eE]+)')
     invf = _wkt_number(wkt, r'SPHEROID\["[^"]*",\s*[-+0-9.eE]+,\s*([-+0-9.eE]+)')
-    unit = _wkt_number(wkt, r'UNIT\["[^"]*",\s*([-+0-9.eE]+)\]\]$')
+    unit = _wkt_number(wkt, r'(?s)^.*UNIT\["[^"]*",\s*([-+0-9.eE]+)')  # the last one: feet or metres
     fields = {
         "a": a, "invf": invf, "unit": unit,
         "fe": param("False_Easting"), "fn": param("False_Northing"),
         "lon0": param("Central_Meridian"), "lat1": param("Standard_Parallel_1"),
         "lat2": param("Standard_Parallel_2"), "lat0": param("Latitude_Of_Origin"),
     }
-    is_lcc = wkt.rlike(r'(?i)PROJECTION\["Lambert_Conformal_Conic(_2SP)?"\]')
+    is_lcc = wkt.rlike(r'(?i)PROJECTION\["Lambert_Conformal_Conic(_2SP)?"')
     ok = is_lcc
     for v in fields.values():
         ok = ok & v.isNotNull()

@@ -1,114 +1,69 @@
-"""Exact percentiles per group without gathering a large group into one task.
+"""Exact percentiles per group, however large a group is.
 
-Spark's exact ``percentile`` keeps every distinct value of a group in one
-aggregation buffer, so one neighbourhood holding most accounts would hold most
-values in one task's memory.  Here a group is answered exactly in one of two
-ways:
-
-* a group of at most ``small_group`` values uses ``percentile`` directly (its
-  buffer is bounded by ``small_group``);
-* a larger group is bracketed first: ``percentile_approx`` (a bounded
-  summary, rank error at most ``n / accuracy``) gives values below and above
-  the wanted ranks; the values under the lower bracket are only counted, and
-  the few distinct values between the brackets (about ``2 * margin * n``, a
-  small fraction of the group) are sorted to read off the exact ranks.
+Values are counted first, so repeated ones are combined before they are
+shuffled.  The counts are dealt out by ranges of (group, value): a large group
+spreads over many tasks.  The counts of whole ranges, added up in order, tell
+each range how many values lie before it, and the ranges that hold the wanted
+ranks give the values there.
 
 Results interpolate linearly between the two ranks around ``1 + q * (n - 1)``,
-the continuous definition that ``percentile`` uses.
+the continuous definition that Spark's ``percentile`` uses.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxroll.session import shared_dir
+
 
 def percentile_columns(qs: Sequence[float]) -> list[str]:
     return [f"p{i}" for i in range(len(qs))]
 
 
-def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str, qs: Sequence[float],
-                      small_group: int = 100_000, accuracy: int = 1_000_000,
-                      bound: int | None = None) -> DataFrame:
+def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str, qs: Sequence[float]) -> DataFrame:
     """``groups`` plus ``p0, p1, ...`` (doubles): the exact ``qs`` percentiles of ``value``.
 
     NULL values are ignored; a group whose values are all NULL is absent.
-    ``bound`` is an upper bound on any group's size that the caller knows
-    cheaply (such as the input table's row count from Parquet footers); when it
-    is at most ``small_group`` the plain one-aggregation plan is used.
     """
-    groups = list(groups)
-    names = percentile_columns(qs)
-    v = df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    if bound is not None and bound <= small_group:
-        return v.groupBy(*groups).agg(*[F.percentile("_v", q).alias(n)
-                                        for q, n in zip(qs, names)])
+    shared_dir(df.sparkSession)
     # one struct key: NULL group values then match each other in joins
-    keyed = v.select(F.struct(*groups).alias("_k"), "_v")
-    sizes = keyed.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
-    sized = keyed.join(sizes, "_k")
-    small = (sized.where(F.col("_n") <= small_group).groupBy("_k")
-             .agg(*[F.percentile("_v", q).alias(n) for q, n in zip(qs, names)]))
-
-    margin = 2.0 / accuracy + 2.0 / max(small_group, 1)
-    lows = [max(0.0, q - margin) for q in qs]
-    highs = [min(1.0, q + margin) for q in qs]
-    large_values = sized.where(F.col("_n") > small_group)
-    brackets = large_values.groupBy("_k", "_n").agg(
-        F.percentile_approx("_v", lows, accuracy).alias("_lo"),
-        F.percentile_approx("_v", highs, accuracy).alias("_hi"),
-        F.min("_v").alias("_min"), F.max("_v").alias("_max"))
-    # one row per group and wanted percentile; brackets at the ends are the extremes
-    per_q = brackets.select("_k", "_n", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("q"), F.lit(float(q)).alias("qv"),
-                 (F.col("_min") if lo <= 0 else F.col("_lo")[i]).alias("lo"),
-                 (F.col("_max") if hi >= 1 else F.col("_hi")[i]).alias("hi"))
-        for i, (q, lo, hi) in enumerate(zip(qs, lows, highs))])).alias("b")).select(
-        "_k", "_n", "b.q", "b.qv", "b.lo", "b.hi")
-    tagged = large_values.join(per_q.drop("_n"), "_k")
-    below = tagged.groupBy("_k", "q").agg(
-        F.count_if(F.col("_v") < F.col("lo")).alias("_below"))
-    candidates = (tagged.where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
-                  .groupBy("_k", "q", "_v").agg(F.count(F.lit(1)).alias("_c"))
-                  .groupBy("_k", "q")
-                  .agg(F.array_sort(F.collect_list(F.struct("_v", "_c"))).alias("_cand")))
-    ranked = per_q.join(below, ["_k", "q"]).join(candidates, ["_k", "q"])
-    pos = F.lit(1.0) + F.col("qv") * (F.col("_n") - 1)
-    r1 = F.floor(pos)
-    r2 = F.ceil(pos)
-
-    def value_at(rank: Column) -> Column:
-        # walk the sorted distinct candidates, accumulating counts after those below
-        found = F.aggregate(
-            F.col("_cand"),
-            F.struct(F.col("_below").cast("long").alias("cum"),
-                     F.lit(None).cast("double").alias("hit")),
-            lambda acc, c: F.struct(
-                (acc["cum"] + c["_c"]).alias("cum"),
-                F.when(acc["hit"].isNull() & (acc["cum"] + c["_c"] >= rank), c["_v"])
-                .otherwise(acc["hit"]).alias("hit")))
-        return found["hit"]
-
-    v1, v2 = value_at(r1), value_at(r2)
-    large = (ranked.select("_k", "q", (v1 + (pos - r1) * (v2 - v1)).alias("_p"))
-             .groupBy("_k")
-             .agg(*[F.max(F.when(F.col("q") == i, F.col("_p"))).alias(n)
-                    for i, n in enumerate(names)]))
-    both = small.unionByName(large)
-    return both.select(*[F.col(f"_k.{g}").alias(g) for g in groups], *names)
+    counts = (df.select(F.struct(*groups).alias("_k"), F.col(value).cast("double").alias("_v"))
+              .where("_v IS NOT NULL").groupBy("_k", "_v").agg(F.count("*").alias("_c"))
+              .repartitionByRange("_k", "_v").withColumn("_range", F.spark_partition_id())
+              .checkpoint())  # the ranges must stay as they are from here on
+    in_order = Window.partitionBy("_k").orderBy("_first")
+    ranges = (counts.groupBy("_k", "_range").agg(F.sum("_c").alias("_size"), F.min("_v").alias("_first"))
+              .select("_k", "_range", (F.sum("_size").over(in_order) - F.col("_size")).alias("_before"),
+                      F.sum("_size").over(Window.partitionBy("_k")).alias("_n")))
+    last = F.col("_before") + F.sum("_c").over(Window.partitionBy("_k", "_range").orderBy("_v"))
+    ranked = counts.join(ranges, ["_k", "_range"]).withColumn("_last", last)
+
+    found = []
+    for i, q in enumerate(qs):
+        place = F.lit(1.0) + F.lit(float(q)) * (F.col("_n") - 1)
+        for name, rank in (("low", F.floor(place)), ("high", F.ceil(place))):
+            here = (F.col("_last") - F.col("_c") < rank) & (rank <= F.col("_last"))
+            found.append(F.max(F.when(here, F.col("_v"))).alias(f"{name}{i}"))
+        found.append(F.max(place - F.floor(place)).alias(f"part{i}"))
+    return ranked.groupBy("_k").agg(*found).select(
+        *[F.col("_k")[g].alias(g) for g in groups],
+        *[(F.col(f"low{i}") + F.col(f"part{i}") * (F.col(f"high{i}") - F.col(f"low{i}"))).alias(name)
+          for i, name in enumerate(percentile_columns(qs))])
 
 
 def with_percentiles(aggregated: DataFrame, df: DataFrame, groups: Sequence[str], value: str,
-                     qs: Sequence[float], names: Sequence[str], **options) -> DataFrame:
+                     qs: Sequence[float], names: Sequence[str]) -> DataFrame:
     """``aggregated`` (one row per group) with the exact percentiles of ``value`` added.
 
     Groups match NULL to NULL, so a NULL group (e.g. no neighbourhood) keeps
     its percentiles; a group without values gets NULL.
     """
     groups = list(groups)
-    p = exact_percentiles(df, groups, value, qs, **options)
+    p = exact_percentiles(df, groups, value, qs)
     p = p.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)],
                  *[F.col(c).alias(n) for c, n in zip(percentile_columns(qs), names)])
     cond = None

@@ -26,13 +26,8 @@ A, Y = specs.ACCOUNT, specs.YEAR
 
 
 def blank_group(c: str) -> Column:
-    """A grouping code as exported, with empty or blank text grouped as NULL."""
-    return F.when(F.trim(F.col(c)) != "", F.col(c))
-
-
-def raw_rows(spark: SparkSession, root: str, table: str) -> int:
-    """Rows of a raw table (answered from Parquet footers): a bound on any group's size."""
-    return read_raw(spark, root, table).count()
+    """A grouping code exactly as exported, with empty text grouped as NULL."""
+    return F.when(F.col(c) != "", F.col(c))
 
 
 def roll(spark: SparkSession, root: str) -> DataFrame:
@@ -234,8 +229,7 @@ def area_comparison(spark: SparkSession, root: str) -> DataFrame:
     agg = r.groupBy(Y, "nbhd_cd").agg(
         F.count(F.lit(1)).cast("bigint").alias("accounts"),
         F.sum("tot_val").cast("decimal(25,2)").alias("total_value"))
-    return with_percentiles(agg, r, [Y, "nbhd_cd"], "tot_val", [0.5], ["median_value"],
-                            bound=raw_rows(spark, root, "account_apprl_year"))
+    return with_percentiles(agg, r, [Y, "nbhd_cd"], "tot_val", [0.5], ["median_value"])
 
 
 # The search the roll's indexes serve: 2025 homes in one city, by value, bedrooms and pool.
@@ -337,8 +331,7 @@ def land_value_per_area(spark: SparkSession, root: str) -> DataFrame:
                     (F.col("val_amt").cast("double") / F.col("area_size").cast("double"))
                     .alias("per_sqft")))
     agg = rows.groupBy(Y, "zoning").agg(F.count(F.lit(1)).cast("bigint").alias("sections"))
-    return with_percentiles(agg, rows, [Y, "zoning"], "per_sqft", [0.5], ["median_per_sqft"],
-                            bound=raw_rows(spark, root, "land"))
+    return with_percentiles(agg, rows, [Y, "zoning"], "per_sqft", [0.5], ["median_per_sqft"])
 
 
 def mobile_home_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -426,7 +419,7 @@ def commercial_value_by_class(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("structures"),
         F.sum("mkt_val").cast("decimal(25,2)").alias("total_mkt_val"))
     return with_percentiles(agg, rows, [Y, "bldg_class_desc"], "per_sqft", [0.5],
-                            ["median_per_sqft"], bound=raw_rows(spark, root, "com_detail"))
+                            ["median_per_sqft"])
 
 
 def account_year_gaps(spark: SparkSession, root: str) -> DataFrame:
@@ -500,7 +493,7 @@ def _kept(*tables: str) -> str:
 
 
 def _blank(c: str) -> str:
-    return f"CASE WHEN trim({c}) <> '' THEN {c} END"
+    return f"CASE WHEN {c} <> '' THEN {c} END"
 
 
 ACCOUNT_LOOKUP_SQL = f"""

@@ -16,8 +16,9 @@ from taxroll import specs
 from taxroll.functions import cleaning as fx
 from taxroll.operators.dedup import keep_least_per_key
 from taxroll.plans import sqlparts as sq
-from taxroll.plans.views import view
+from taxroll.session import run_dir, shared_dir
 from taxroll.sources.tables import read_raw
+from taxroll.store import TableStore, run_concurrently
 
 A, Y = specs.ACCOUNT, specs.YEAR
 
@@ -59,23 +60,23 @@ def clean_account_info(spark: SparkSession, root: str) -> DataFrame:
     The least raw row of a repeated key wins; text keeps case, spaces and
     accents except the load's width cuts.
     """
-    return view(spark, root, "clean_account_info",
-                lambda: dedup_core(read_raw(spark, root, "account_info"), specs.ACCOUNT_INFO))
+    return dedup_core(read_raw(spark, root, "account_info"), specs.ACCOUNT_INFO)
 
 
 def clean_account_values(spark: SparkSession, root: str) -> DataFrame:
     """Account values, typed, one per (account_num, appraisal_yr) present in account_info."""
-    def build() -> DataFrame:
-        values = dedup_core(read_raw(spark, root, "account_apprl_year"),
-                            specs.ACCOUNT_APPRL_YEAR)
-        accounts = read_raw(spark, root, "account_info").select(A, fx.lenient_int(Y).alias(Y))
-        return values.join(accounts, [A, Y], "left_semi")
-
-    return view(spark, root, "clean_account_values", build)
-
-
-def clean_account_values_report(spark: SparkSession, root: str) -> DataFrame:
-    return clean_account_values(spark, root).select(
+    values = dedup_core(read_raw(spark, root, "account_apprl_year"), specs.ACCOUNT_APPRL_YEAR)
+    accounts = read_raw(spark, root, "account_info").select(A, fx.lenient_int(Y).alias(Y))
+    return values.join(accounts, [A, Y], "left_semi")
+
+
+def clean_account_values_report(spark: SparkSession, root: str,
+                                store_root: str | None = None) -> DataFrame:
+    """Writes the clean account values by year and returns the stored rows' main columns."""
+    values = clean_account_values(spark, root)
+    store = TableStore(spark, store_root or run_dir(spark, "account_values"))
+    store.write("account_apprl_year", values)
+    return store.read("account_apprl_year", values.schema).select(
         A, Y, "reval_yr", "impr_val", "land_val", "tot_val", "prev_mkt_val", "hmstd_cap_val",
         "taxpayer_rep", "division_cd")
 
@@ -98,17 +99,11 @@ class CoreTables:
     table is only planned when a query asks for it.
     """
 
-    def __new__(cls, spark: SparkSession, root: str):
-        return view(spark, root, "core_tables", lambda: super(CoreTables, cls).__new__(cls))
-
     def __init__(self, spark: SparkSession, root: str):
-        if getattr(self, "_ready", False):
-            return
         self.spark = spark
         self.root = root
         self._deduped: dict[str, DataFrame] = {}
         self._kept: dict[str, DataFrame] = {}
-        self._ready = True
 
     def raw(self, table: str) -> DataFrame:
         return read_raw(self.spark, self.root, table)
@@ -130,45 +125,38 @@ class CoreTables:
 
 
 
-
-def load_counts(core: CoreTables, store: "TableStore") -> DataFrame:
+def load_counts(core: CoreTables, store: TableStore) -> DataFrame:
     """rows_read, duplicates_removed, orphans_rejected and rows_kept per table and year.
 
-    Computed from a one-column scan of the raw table (rows read per year) and
-    from the written store: the kept and rejected rows of a year together are
-    its distinct keys, so nothing is deduplicated twice.
+    Covers the years of the raw exports, an unreadable year as NULL.  Counted from a
+    one-column scan of the raw table and from the written store: the kept and rejected
+    rows of a year together are its distinct keys, so nothing is deduplicated twice.
     """
-    parts = []
+    def rows(df: DataFrame, table: str, kind: str) -> DataFrame:
+        return df.groupBy(Y).count().select(F.lit(table).alias("table_name"), F.col(Y).cast("int").alias(Y),
+                                            F.lit(kind).alias("kind"), "count")
+
+    counts = None
     for table in specs.CORE_ORDER:
-        read = (core.raw(table).select(fx.lenient_int(Y).alias(Y)).groupBy(Y)
-                .agg(F.count(F.lit(1)).alias("rows_read")))
         schema = core.deduped(table).schema
-        kept = store.read(table, schema).groupBy(Y).agg(F.count(F.lit(1)).alias("rows_kept"))
-        rejected = store.read(f"_rejects/{table}", schema).groupBy(Y).agg(
-            F.count(F.lit(1)).alias("rejected"))
-        zero = F.lit(0)
-        kept_n = F.coalesce("rows_kept", zero)
-        rejected_n = F.coalesce("rejected", zero)
-        parts.append(
-            read.join(kept, [Y], "left").join(rejected, [Y], "left")
-            .select(F.lit(table).alias("table_name"), F.col(Y).cast("int").alias(Y),
-                    F.col("rows_read").cast("bigint"),
-                    (F.col("rows_read") - kept_n - rejected_n).cast("bigint")
-                    .alias("duplicates_removed"),
-                    rejected_n.cast("bigint").alias("orphans_rejected"),
-                    kept_n.cast("bigint").alias("rows_kept")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        for part in (rows(core.raw(table).select(fx.lenient_int(Y).alias(Y)), table, "read"),
+                     rows(store.read(table, schema), table, "kept"),
+                     rows(store.read(f"_rejects/{table}", schema), table, "rejected")):
+            counts = part if counts is None else counts.unionByName(part)
+
+    def n(kind: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("count"))), F.lit(0))
+
+    return (counts.groupBy("table_name", Y)
+            .agg(n("read").alias("rows_read"),
+                 (n("read") - n("kept") - n("rejected")).alias("duplicates_removed"),
+                 n("rejected").alias("orphans_rejected"), n("kept").alias("rows_kept"))
+            .where("rows_read > 0"))
 
 
 class ExportCoreTables(CoreTables):
     """The core tables read from yearly CSV export folders instead of Parquet snapshots."""
 
-    def __new__(cls, spark: SparkSession, root: str, year: int | None = None):
-        return object.__new__(cls)
-
     def __init__(self, spark: SparkSession, root: str, year: int | None = None):
         self.spark = spark
         self.root = root
@@ -195,33 +183,31 @@ class ExportCoreTables(CoreTables):
 LOAD_LEVELS = (("account_info",), specs.ACCOUNT_LEVEL_CHILDREN, specs.DETAIL_CHILDREN)
 
 
-def write_core_store(core: CoreTables, store: "TableStore") -> None:
+def write_core_store(core: CoreTables, store: TableStore) -> None:
     """Write kept rows per table, parents before children, and set orphans aside.
 
-    A child is checked against its parent's rows as written, so the parent's
-    plan is not recomputed.  The tables of one level are written concurrently.
-    The deduplicated table feeds two writes (kept and rejected rows) and is
-    persisted for the duration of its two writes.
+    Only the years that the exports hold are replaced; the store's other years stay.
+    A child is checked against its parent's rows as written, so the parent's plan is not
+    recomputed, by one join that marks orphans.  The marked rows are checkpointed in the
+    shared folder, from where they are written to the table and to its rejects.  The
+    tables of one level are written concurrently.
     """
-    from taxroll.store import run_concurrently
+    shared_dir(store.spark)
 
     def load(table: str) -> None:
         spec = specs.CORE_TABLES[table]
-        deduped = core.deduped(table).persist()
-        try:
-            if spec.parent:
-                parent = store.read(spec.parent).select(*spec.parent_key)
-                kept = deduped.join(parent, list(spec.parent_key), "left_semi")
-                rejects = deduped.join(parent, list(spec.parent_key), "left_anti")
-            else:
-                kept = deduped.dropna(subset=list(spec.key))
-                rejects = deduped.where(F.greatest(*[F.col(k).isNull() for k in spec.key]))
-            store.write(table, kept)
-            # orphans are few: written as they fall, without a layout shuffle
-            rejects.write.mode("overwrite").partitionBy(Y).parquet(
-                store.path(f"_rejects/{table}"))
-        finally:
-            deduped.unpersist()
+        rows = core.deduped(table)
+        if spec.parent:
+            parent = (store.read(spec.parent, core.deduped(spec.parent).schema)
+                      .select(*spec.parent_key).distinct().withColumn("_kept", F.lit(True)))
+            rows = rows.join(parent, list(spec.parent_key), "left").select(*rows.columns, "_kept")
+        else:
+            rows = rows.withColumn("_kept", F.lit(True))
+        whole_key = F.forall(F.array(*[F.col(k).cast("string") for k in spec.key]), lambda k: k.isNotNull())
+        marked = rows.withColumn("_kept", F.coalesce("_kept", F.lit(False)) & whole_key).checkpoint()
+        years = [r[0] for r in marked.select(Y).distinct().collect() if r[0] is not None]
+        store.replace_years(table, marked.where("_kept").drop("_kept"), years)
+        store.replace_years(f"_rejects/{table}", marked.where("NOT _kept").drop("_kept"), years)
 
     for level in LOAD_LEVELS:
         run_concurrently([lambda t=t: load(t) for t in level])
@@ -230,8 +216,6 @@ def write_core_store(core: CoreTables, store: "TableStore") -> None:
 def load_core_from_exports(spark: SparkSession, export_root: str, store_root: str,
                            year: int | None = None) -> DataFrame:
     """The core load straight from yearly CSV export folders (all years, or one)."""
-    from taxroll.store import TableStore
-
     store = TableStore(spark, store_root)
     core = ExportCoreTables(spark, export_root, year)
     write_core_store(core, store)
@@ -243,12 +227,9 @@ def load_core_tables(spark: SparkSession, root: str, store_root: str | None = No
 
     Each table keeps one row per key, then orphans (a missing parent among the
     parent's kept rows, or a NULL key part) are set aside in ``_rejects``.
-    Tables are written parents first.  Returns the load counts per table and
-    year, computed from the written store.
+    Tables are written parents first.  A rerun into the same store replaces the years
+    of the exports and leaves all others.  Returns the load counts per table and year.
     """
-    from taxroll.session import run_dir
-    from taxroll.store import TableStore
-
     store = TableStore(spark, store_root or run_dir(spark, "core_store"))
     core = CoreTables(spark, root)
     write_core_store(core, store)

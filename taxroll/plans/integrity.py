@@ -45,9 +45,9 @@ def _write_split(store: TableStore, kept: dict[str, DataFrame],
         + [lambda: quarantine.write.mode("overwrite").partitionBy("table_name")
            .parquet(store.path("_quarantine"))])
     rows = ig._union(
-        [store.read(t).select(F.lit(t).alias("table_name"), F.lit(1).alias("k"),
-                              F.lit(0).alias("r")) for t in specs.CORE_ORDER]
-        + [store.read("_quarantine").select("table_name", F.lit(0).alias("k"),
+        [store.read(t, kept[t].schema).select(F.lit(t).alias("table_name"), F.lit(1).alias("k"),
+                                              F.lit(0).alias("r")) for t in specs.CORE_ORDER]
+        + [store.read("_quarantine", quarantine.schema).select("table_name", F.lit(0).alias("k"),
                                             F.lit(1).alias("r"))])
     names = store.spark.createDataFrame([(t,) for t in specs.CORE_ORDER], "table_name string")
     counts = rows.groupBy("table_name").agg(F.sum("k").alias("rows_kept"),
@@ -69,8 +69,7 @@ def remove_orphans(spark: SparkSession, root: str) -> DataFrame:
     return _write_split(store, kept, rejected)
 
 
-def remove_orphans_to_fixpoint(spark: SparkSession, root: str,
-                               max_rounds: int = 20) -> DataFrame:
+def remove_orphans_to_fixpoint(spark: SparkSession, root: str) -> DataFrame:
     """Repeat one-level orphan deletion against the surviving parents until nothing changes.
 
     Each round's tables are checkpointed to the shared folder, so lineage stays
@@ -79,9 +78,8 @@ def remove_orphans_to_fixpoint(spark: SparkSession, root: str,
     shared_dir(spark)
     raw = raw_core(spark, root)
     current = dict(raw)
-    for _ in range(max_rounds):
+    while True:
         nxt = {}
-        removed = None
         for table in specs.CORE_ORDER:
             spec = specs.CORE_TABLES[table]
             df = current[table]
@@ -109,8 +107,8 @@ def check_foreign_keys_new_rows(spark: SparkSession, root: str, year: int = 2025
     """Gate a new year's batch: violations per relation, checking the batch's rows only.
 
     The batch is the raw child rows of ``year``; parents are all raw
-    ``account_info`` and ``taxable_object`` rows.  Use :func:`gate` on the
-    result to refuse the batch when any count is above zero.
+    ``account_info`` and ``taxable_object`` rows.  A batch is written with
+    :func:`append_batch`, which refuses it when any count is above zero.
     """
     raw = raw_core(spark, root)
     batch = {t: raw[t].where(F.col(Y) == year)
@@ -120,6 +118,22 @@ def check_foreign_keys_new_rows(spark: SparkSession, root: str, year: int = 2025
     return ig.check_foreign_keys(batch, parents, mode="new_rows")
 
 
+def append_batch(store: TableStore, batch: dict[str, DataFrame], parents: dict[str, DataFrame],
+                 check: bool = True) -> None:
+    """Add a batch of new rows (by table) to the store, parents first.
+
+    While checking, the batch is refused as a whole, before anything is written,
+    when one of its rows has no parent in ``parents`` or the batch itself.
+    """
+    if check:
+        every = {t: batch.get(t, df) for t, df in parents.items()} | dict(batch)
+        rows = {t: batch.get(t, every[t].limit(0)) for t in specs.CORE_ORDER if t in every}
+        ig.gate(ig.check_foreign_keys(rows, parents))
+    for table in specs.CORE_ORDER:
+        if table in batch:
+            store.append(table, batch[table])
+
+
 # The account-years deleted by the cascade example: the manufactured-home
 # community account in its first three years.
 CASCADE_ACCOUNT_YEARS = (("99000000000000100", 2019), ("99000000000000100", 2020),
@@ -139,7 +153,8 @@ def cascade_delete_accounts(spark: SparkSession, root: str,
     run_concurrently([lambda t=t: store.write(t, remaining[t]) for t in specs.CORE_ORDER])
     before = ig._union([raw[t].select(F.lit(t).alias("table_name"), F.lit(1).alias("d"))
                         for t in specs.CORE_ORDER])
-    after = ig._union([store.read(t).select(F.lit(t).alias("table_name"), F.lit(-1).alias("d"))
+    after = ig._union([store.read(t, raw[t].schema)
+                       .select(F.lit(t).alias("table_name"), F.lit(-1).alias("d"))
                        for t in specs.CORE_ORDER])
     return (before.unionByName(after).groupBy("table_name")
             .agg(F.sum("d").cast("bigint").alias("rows_removed")))
@@ -155,17 +170,16 @@ def purge_year(spark: SparkSession, root: str, year: int = 2019) -> DataFrame:
     store = TableStore(spark, run_dir(spark, "purge_year"))
     raw = raw_core(spark, root)
     run_concurrently([lambda t=t: store.write(t, raw[t]) for t in specs.CORE_ORDER])
-    before = ig._union([store.read(t).select(F.lit(t).alias("table_name"), F.lit(1).alias("d"))
-                        for t in specs.CORE_ORDER]).groupBy("table_name").agg(
-        F.sum("d").alias("before")).checkpoint(eager=True)
+
+    def rows() -> DataFrame:
+        return ig._union([store.read(t, raw[t].schema).agg(F.count("*").alias("n"))
+                          .select(F.lit(t).alias("table_name"), "n") for t in specs.CORE_ORDER])
+
+    before = rows().checkpoint()
     for t in reversed(specs.CORE_ORDER):
-        store.purge_year(t, year)
-    after = ig._union([store.read(t).select(F.lit(t).alias("table_name"), F.lit(1).alias("d"))
-                       for t in specs.CORE_ORDER]).groupBy("table_name").agg(
-        F.sum("d").alias("after"))
-    return (before.join(after, "table_name", "left")
-            .select("table_name", (F.col("before") - F.coalesce("after", F.lit(0)))
-                    .cast("bigint").alias("rows_removed")))
+        store.empty_year(t, raw[t].drop(Y).schema, year)
+    return (before.join(rows().withColumnRenamed("n", "after"), "table_name")
+            .select("table_name", (F.col("n") - F.col("after")).alias("rows_removed")))
 
 
 def purge_store(spark: SparkSession, store_root: str, year: int | None = None,

@@ -9,7 +9,6 @@ The load types all 94 export columns in one projection and keeps one row per
 from __future__ import annotations
 
 import logging
-import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +17,9 @@ from taxroll import specs
 from taxroll.functions import cleaning as fx
 from taxroll.operators.dedup import keep_least_per_key
 from taxroll.plans import sqlparts as sq
-from taxroll.plans.views import view
+from taxroll.session import run_dir
 from taxroll.sources.tables import read_raw
+from taxroll.store import TableStore, run_concurrently
 
 log = logging.getLogger(__name__)
 
@@ -69,47 +69,44 @@ def dedup_notices(raw: DataFrame) -> DataFrame:
 
 def loaded_notices(spark: SparkSession, root: str) -> DataFrame:
     """The notice table as the load stores it: typed, one row per year, account and type."""
-    return view(spark, root, "loaded_notices",
-                lambda: type_notices(dedup_notices(read_raw(spark, root, TABLE))))
+    return type_notices(dedup_notices(read_raw(spark, root, TABLE)))
 
 
 def load_notices(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Load every notice export file on its own into a year-partitioned typed table.
 
-    Each export file is checked separately (columns present, rows typed); a
-    failing file is logged and skipped without stopping the others.  The good
-    files are deduplicated together and written by year.  Returns the stored
-    rows' main columns; :func:`notice_record_counts` reports counts per year
-    and type.
+    The raw rows are staged once, split by file.  Each file is then read and
+    deduplicated in its own job; a failing file is logged and skipped without
+    stopping the others.  What the good files keep is deduplicated together,
+    since a key can occur in two files, and written by year.  Notices per year and
+    type are logged.  Returns the stored rows' main columns.
     """
-    from taxroll.session import run_dir
-    from taxroll.store import TableStore
-
     raw = read_raw(spark, root, TABLE)
-    files = [r[0] for r in raw.select("source_file").distinct().collect()]
-    good = []
-    for path in sorted(files):
-        part = raw.where(F.col("source_file") == path)
+    work = run_dir(spark, "notice_files")
+    raw.withColumn("_file", F.col("source_file")).write.partitionBy("_file").parquet(f"{work}/staged")
+    staged = spark.read.schema(f"{raw._jdf.schema().toDDL()}, _file STRING").parquet(f"{work}/staged")
+
+    def load(number: int, path: str) -> str | None:
         try:
-            missing = set(specs.RAW_COLUMNS[TABLE]) - set(part.columns)
-            if missing:
-                raise ValueError(f"missing columns {sorted(missing)}")
-            if not re.search(NOTICE_TYPE_PATTERN, path):
-                raise ValueError("file name names no notice type")
-            good.append(part)
+            part = staged.where(F.col("_file") == path).drop("_file")
+            dedup_notices(part).write.parquet(f"{work}/loaded/{number}")
+            return f"{work}/loaded/{number}"
         except Exception as exc:  # one bad export must not stop the others
             log.warning("notice export %s skipped: %s", path, exc)
-    if not good:
-        return spark.createDataFrame([], type_notices(raw).select(*LOADED_COLUMNS).schema)
-    merged = good[0]
-    for part in good[1:]:
-        merged = merged.unionByName(part)
+
+    files = sorted(r[0] for r in staged.select("_file").distinct().collect())
+    loaded = run_concurrently([lambda n=n, path=path: load(n, path) for n, path in enumerate(files)])
+    good = [path for path in loaded if path]
+    kept = spark.read.schema(raw.schema).parquet(*good) if good else raw.limit(0)
     stamp = F.localtimestamp()
-    table = (type_notices(dedup_notices(merged))
+    table = (type_notices(dedup_notices(kept))
              .withColumn("created_at", stamp).withColumn("updated_at", stamp))
     store = TableStore(spark, store_root or run_dir(spark, "notices"))
     store.write(TABLE, table)
-    return store.read(TABLE).select(*LOADED_COLUMNS)
+    stored = store.read(TABLE, table.schema)
+    for r in stored.groupBy(specs.YEAR, "property_type").count().orderBy(specs.YEAR, "property_type").collect():
+        log.info("notices %s %s: %s", r[0], r[1], r[2])
+    return stored.select(*LOADED_COLUMNS)
 
 
 def notice_record_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -102,7 +102,7 @@ def parcel_coverage(spark: SparkSession, root: str) -> DataFrame:
     distinct ids that year's accounts match, which needs no pairing of every
     year with every parcel.
     """
-    info = (clean_account_info(spark, root).where(F.trim("gis_parcel_id") != "")
+    info = (clean_account_info(spark, root).where(F.col("gis_parcel_id") != "")
             .select("appraisal_yr", "gis_parcel_id"))
     ids = features(spark, root).select(parcel_id().alias("gis_parcel_id")).dropna().distinct()
     total_ids = ids.count()  # one number
@@ -236,7 +236,7 @@ _PARCEL_ID = ("CASE WHEN starts_with(ltrim(list_filter(properties, lambda e: e.k
 PARCEL_COVERAGE_SQL = f"""
 WITH ids AS (SELECT DISTINCT {_PARCEL_ID} AS pid FROM parcel_features WHERE {_PARCEL_ID} IS NOT NULL),
 info AS (SELECT appraisal_yr, gis_parcel_id FROM ({sq.CLEAN_ACCOUNT_INFO_BODY})
-         WHERE trim(gis_parcel_id) <> '')
+         WHERE gis_parcel_id <> '')
 SELECT y.appraisal_yr, y.accounts, y.with_parcel,
        (SELECT count(*) FROM ids) - y.matched AS orphan_parcels
 FROM (SELECT appraisal_yr, count(*) AS accounts,

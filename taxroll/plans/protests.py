@@ -9,6 +9,8 @@ over that loaded table.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,9 +19,10 @@ from taxroll.functions import cleaning as fx
 from taxroll.operators.dedup import keep_least_per_key, top_duplicate_keys
 from taxroll.operators.quantiles import with_percentiles
 from taxroll.plans import sqlparts as sq
-from taxroll.plans.views import view
 from taxroll.sources.tables import read_raw
 
+log = logging.getLogger(__name__)
+
 TABLE = "appraisal_review_board"
 SPEC = specs.APPRAISAL_REVIEW_BOARD
 KEY = ["protest_yr", specs.ACCOUNT]
@@ -75,8 +78,7 @@ def dedup_protests(raw: DataFrame) -> DataFrame:
 
 def loaded_protests(spark: SparkSession, root: str) -> DataFrame:
     """The protest table as the load stores it (typed, one row per key)."""
-    return view(spark, root, "loaded_protests",
-                lambda: type_protests(dedup_protests(read_raw(spark, root, TABLE))))
+    return type_protests(dedup_protests(read_raw(spark, root, TABLE)))
 
 
 def null_key_counts(raw: DataFrame) -> DataFrame:
@@ -100,7 +102,7 @@ def load_protests(spark: SparkSession, root: str, store_root: str | None = None,
     Stops with :class:`MissingProtestKey` before writing when any raw row has a
     missing key part.  Writes the table partitioned by protest year with
     ``created_at``/``updated_at`` set to the load time, and returns the stored
-    rows' main columns.
+    rows' main columns.  Repeated keys are logged per year and feed.
     """
     from taxroll.session import run_dir
     from taxroll.store import TableStore
@@ -110,6 +112,9 @@ def load_protests(spark: SparkSession, root: str, store_root: str | None = None,
     if check.null_protest_yr or check.null_account_num:
         raise MissingProtestKey(f"{check.null_protest_yr} rows without protest_yr, "
                                 f"{check.null_account_num} without account_num")
+    for r in duplicate_protest_sources(spark, root).orderBy("protest_yr", "active").collect():
+        log.info("protests %s, %s feed: %s rows with repeated keys", r.protest_yr,
+                 "current" if r.active else "archived", r.duplicate_records)
     stamp = F.lit(now).cast("timestamp_ntz") if now else F.localtimestamp()
     table = (type_protests(dedup_protests(raw))
              .withColumn("created_at", stamp).withColumn("updated_at", stamp))
@@ -262,11 +267,10 @@ def protest_timelines(spark: SparkSession, root: str) -> DataFrame:
                  F.datediff(F.to_date("resolved_dt"), rcvd).alias("resolve_days"))
     agg = d.groupBy("protest_yr").agg(
         F.count_if(F.col("resolved_dt").isNull()).cast("bigint").alias("open_protests"))
-    bound = read_raw(spark, root, TABLE).count()
     agg = with_percentiles(agg, d, ["protest_yr"], "hearing_days", [0.5, 0.9],
-                           ["median_hearing_days", "p90_hearing_days"], bound=bound)
+                           ["median_hearing_days", "p90_hearing_days"])
     agg = with_percentiles(agg, d, ["protest_yr"], "resolve_days", [0.5, 0.9],
-                           ["median_resolve_days", "p90_resolve_days"], bound=bound)
+                           ["median_resolve_days", "p90_resolve_days"])
     return agg.select("protest_yr", "median_hearing_days", "p90_hearing_days",
                       "median_resolve_days", "p90_resolve_days", "open_protests")
 

@@ -55,11 +55,11 @@ class TableStore:
                       sort_by: Iterable[str] = ("account_num",)) -> None:
         """Replace exactly ``years`` of ``table`` with the rows of ``df``; other years stay.
 
-        ``df`` must only hold rows of ``years``.  A listed year with no row in
-        ``df`` ends up empty.
+        Rows of ``df`` whose year is NULL (rejects only) replace the stored ones without a year.
+        A listed year with no row in ``df`` ends up empty.
         """
         years = sorted(set(int(y) for y in years))
-        df = df.where(F.col(year_column).isin(years))
+        df = df.where(F.col(year_column).isin(years) | F.col(year_column).isNull())
         present = {r[0] for r in df.select(year_column).distinct().collect()}
         (self._writer(df, year_column, sort_by).mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(self.path(table)))

@@ -9,11 +9,10 @@ store inside ``foreachBatch``:
 * the merge keeps, per key, the row the batch load would keep (priority, then
   the least raw text in file order), so the result does not depend on batch
   boundaries or arrival order;
-* the merge is idempotent, so a batch replayed after a failure (Spark's
-  checkpoint guarantees it is replayed, never skipped) leaves the same store.
-
-The merged partitions are checkpointed to the shared folder before they are
-written back, because Spark cannot overwrite files it is still reading.
+* every batch's rows are kept beside the store, and the years it touches are
+  rebuilt from all kept rows, never from the store itself: a stop while a year
+  is being overwritten loses nothing, and a replayed batch (Spark's checkpoint
+  guarantees it is replayed, never skipped) takes its own earlier place.
 """
 
 from __future__ import annotations
@@ -39,14 +38,17 @@ PRIORITY = "_priority"
 
 
 def raw_stream(spark: SparkSession, root: str, table: str,
-               files_per_batch: int = 1) -> DataFrame:
-    """The raw files of ``table`` under ``root`` as a file stream (one file per batch by default).
+               files_per_batch: int | None = None) -> DataFrame:
+    """The raw files of ``table`` under ``root`` as a file stream, all new files in one batch
+    unless ``files_per_batch`` limits them.
 
     ``{root}/{table}.parquet`` may be a single file or a folder of files.
     """
     path = f"{root.rstrip('/')}/{table}.parquet"
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -65,17 +67,19 @@ def merge_order(raw_columns: Sequence[str]) -> list[Column]:
 
 
 def merge_into(store: TableStore, table: str, staged: DataFrame, keys: Sequence[str],
-               raw_columns: Sequence[str], year_column: str) -> None:
-    """Upsert ``staged`` (typed columns, ``_priority`` and ``_raw``) into ``table`` by ``keys``."""
+               raw_columns: Sequence[str], year_column: str, batch: str) -> None:
+    """Upsert ``staged`` (typed columns, ``_priority`` and ``_raw``) into ``table`` by ``keys``.
+
+    ``batch`` names the batch, the same when it is replayed.
+    """
     spark = staged.sparkSession
-    years = [r[0] for r in staged.select(year_column).distinct().collect() if r[0] is not None]
+    kept = store.path(f"_batches/{table}")
+    (staged.write.mode("overwrite").partitionBy(year_column).parquet(f"{kept}/batch={batch}"))
+    every = spark.read.schema(staged.schema).parquet(kept)
+    years = [r[0] for r in every.where(F.col("batch") == batch).select(year_column).distinct().collect()]
     if not years:
         return
-    try:
-        current = store.read(table).where(F.col(year_column).isin(years))
-        combined = current.unionByName(staged)
-    except Exception:  # the store does not exist before the first batch
-        combined = staged
+    combined = every.where(F.col(year_column).isin(years)).select(*staged.columns)
     shared_dir(spark)
     winners = keep_first_per_key(combined, list(keys), merge_order(raw_columns)).checkpoint(
         eager=True)
@@ -92,7 +96,8 @@ def run_upsert(stream: DataFrame, prepare: Callable[[DataFrame], DataFrame], sto
         if rejects is not None:
             rejects(staged, batch_id)
         staged = staged.dropna(subset=list(keys))
-        merge_into(store, table, staged, keys, raw_columns, year_column)
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        merge_into(store, table, staged, keys, raw_columns, year_column, f"{query}-{batch_id}")
 
     return (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -111,7 +116,7 @@ def prepare_account_values(batch: DataFrame) -> DataFrame:
 
 
 def account_values_upsert(spark: SparkSession, root: str, store_root: str,
-                          checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+                          checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep a typed account-value store upserted by (account_num, appraisal_yr) from a stream."""
     store = TableStore(spark, store_root)
     q = run_upsert(raw_stream(spark, root, "account_apprl_year", files_per_batch),
@@ -138,7 +143,7 @@ def prepare_protests(batch: DataFrame) -> DataFrame:
 
 
 def protest_upsert(spark: SparkSession, root: str, store_root: str, checkpoint: str,
-                   files_per_batch: int = 1) -> DataFrame:
+                   files_per_batch: int | None = None) -> DataFrame:
     """Keep the protest table upserted from a stream; current rows beat archived ones.
 
     Rows with a missing key part are rejected per batch into ``_rejects``.
@@ -168,7 +173,7 @@ def stream_protest_upsert(spark: SparkSession, root: str) -> DataFrame:
 # --- notices --------------------------------------------------------------------
 
 def notice_files(spark: SparkSession, root: str, store_root: str, checkpoint: str,
-                 files_per_batch: int = 1) -> DataFrame:
+                 files_per_batch: int | None = None) -> DataFrame:
     """Ingest notice rows as they arrive, rebuilding only the (year, type) partitions touched.
 
     Each batch's raw rows land under ``_landing/batch_id=N`` (overwritten on a
@@ -216,7 +221,7 @@ def stream_notice_files(spark: SparkSession, root: str) -> DataFrame:
 # --- weekly receipts ---------------------------------------------------------------
 
 def weekly_receipts(spark: SparkSession, root: str, store_root: str, checkpoint: str,
-                    files_per_batch: int = 1) -> DataFrame:
+                    files_per_batch: int | None = None) -> DataFrame:
     """Distinct protest keys received per week (Monday to Sunday), late rows included.
 
     No watermark: a row that arrives weeks late still updates its week.  The

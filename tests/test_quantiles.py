@@ -1,4 +1,4 @@
-"""Exact percentiles: the bracketed path for large groups equals Spark's exact percentile."""
+"""Exact percentiles of groups that spread over many tasks equal Spark's own."""
 
 import random
 
@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from taxroll.operators.quantiles import exact_percentiles
 
 
-@pytest.mark.parametrize("small_group", [100000, 10, 0])
-def test_bracketed_percentiles_are_exact(spark, small_group):
+def test_percentiles_are_exact(spark):
     rng = random.Random(1)
     # generated values with repeats, NULL values and a NULL group
     rows = [(f"g{i % 7}" if i % 5 else None, float(rng.randint(0, 500)) if i % 13 else None)
@@ -18,7 +17,7 @@ def test_bracketed_percentiles_are_exact(spark, small_group):
     want = {r.g: (r.a, r.b) for r in df.groupBy("g").agg(
         F.percentile("v", 0.5).alias("a"), F.percentile("v", 0.9).alias("b")).collect()}
     got = {r.g: (r.p0, r.p1) for r in
-           exact_percentiles(df, ["g"], "v", [0.5, 0.9], small_group=small_group).collect()}
+           exact_percentiles(df, ["g"], "v", [0.5, 0.9]).collect()}
     assert got.keys() == want.keys()
     for k, (a, b) in want.items():
         assert got[k][0] == pytest.approx(a) and got[k][1] == pytest.approx(b)
