@@ -752,6 +752,42 @@ def protest_reduction_by_neighbourhood(spark: SparkSession, root: str) -> DataFr
                  F.sum("reduction").cast("decimal(25,2)").alias("total_reduction")))
 
 
+def protest_agent_outcomes_by_nbhd(spark: SparkSession, root: str) -> DataFrame:
+    """Where each tax representative wins: reduction rate per agent and neighbourhood, all years.
+
+    Protests without an owner row of their year, or without a code there, count in the NULL
+    neighbourhood, so an agent's protests add up.
+    """
+    p = (loaded_protests(spark, root).where(F.col("auth_tax_rep_id").isNotNull())
+         .select(A, F.col("protest_yr").alias(Y), "auth_tax_rep_id", reduction().alias("reduction")))
+    info = clean_account_info(spark, root).select(A, Y, blank_group("nbhd_cd").alias("nbhd_cd"))
+    reduced = F.count_if(F.col("reduction") > 0)
+    return (p.join(info, [A, Y], "left").groupBy("auth_tax_rep_id", "nbhd_cd")
+            .agg(F.count("*").alias("protests"), reduced.alias("reduced"),
+                 (reduced / F.count("*")).alias("reduction_rate"),
+                 F.coalesce(F.sum("reduction"), F.lit(0)).cast("decimal(25,2)").alias("total_reduction")))
+
+
+def account_history(spark: SparkSession, root: str) -> DataFrame:
+    """The yearly snapshots as periods in which owner, neighbourhood and division stay the same.
+
+    A missing year ends a period, and values that return start a new one.
+    """
+    owner = fx.norm_name("owner_name1")
+    info = (clean_account_info(spark, root).where(F.col(Y).isNotNull())
+            .select(A, Y, F.when(owner != "", owner).alias("owner"), "nbhd_cd", "division_cd"))
+    kept = F.struct("owner", "nbhd_cd", "division_cd")
+    years = Window.partitionBy(A).orderBy(Y)
+    begins = ~((F.lag(Y).over(years) == F.col(Y) - 1) & F.lag(kept).over(years).eqNullSafe(kept))
+    latest = info.agg(F.max(Y)).first()[0]
+    return (info.withColumn("begins", F.coalesce(begins, F.lit(True)).cast("int"))
+            .withColumn("period", F.sum("begins").over(years))
+            .groupBy(A, "period", "owner", "nbhd_cd", "division_cd")
+            .agg(F.min(Y).alias("from_year"), F.max(Y).alias("to_year"))
+            .select(A, "from_year", "to_year", "owner", "nbhd_cd", "division_cd",
+                    (F.col("to_year") == F.lit(latest)).alias("is_current")))
+
+
 EXEMPTION_TOTALS_BY_CODE_SQL = _kept("acct_exempt_value") + "\n" + "\nUNION ALL\n".join(
     f"SELECT appraisal_yr, exemption_cd, '{entity}' AS entity, count(*) AS accounts, "
     f"sum({c}) AS applied_total FROM acct_exempt_value_kept GROUP BY ALL"

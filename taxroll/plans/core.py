@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from taxroll import specs
 from taxroll.functions import cleaning as fx
@@ -125,21 +126,21 @@ class CoreTables:
 
 
 
-def load_counts(core: CoreTables, store: TableStore) -> DataFrame:
+def count_loads(store: TableStore, tables: dict[str, tuple[DataFrame, StructType]]) -> DataFrame:
     """rows_read, duplicates_removed, orphans_rejected and rows_kept per table and year.
 
-    Covers the years of the raw exports, an unreadable year as NULL.  Counted from a
-    one-column scan of the raw table and from the written store: the kept and rejected
-    rows of a year together are its distinct keys, so nothing is deduplicated twice.
+    ``tables`` has each table's raw rows and stored schema.  Covers the years of the raw rows,
+    an unreadable year as NULL.  Counted from a one-column scan of the raw rows and from the
+    written store: the kept and rejected rows of a year together are its distinct keys, so
+    nothing is deduplicated twice.
     """
     def rows(df: DataFrame, table: str, kind: str) -> DataFrame:
         return df.groupBy(Y).count().select(F.lit(table).alias("table_name"), F.col(Y).cast("int").alias(Y),
                                             F.lit(kind).alias("kind"), "count")
 
     counts = None
-    for table in specs.CORE_ORDER:
-        schema = core.deduped(table).schema
-        for part in (rows(core.raw(table).select(fx.lenient_int(Y).alias(Y)), table, "read"),
+    for table, (raw, schema) in tables.items():
+        for part in (rows(raw.select(fx.lenient_int(Y).alias(Y)), table, "read"),
                      rows(store.read(table, schema), table, "kept"),
                      rows(store.read(f"_rejects/{table}", schema), table, "rejected")):
             counts = part if counts is None else counts.unionByName(part)
@@ -154,6 +155,11 @@ def load_counts(core: CoreTables, store: TableStore) -> DataFrame:
             .where("rows_read > 0"))
 
 
+def load_counts(core: CoreTables, store: TableStore) -> DataFrame:
+    """The load counts of the nine core tables."""
+    return count_loads(store, {t: (core.raw(t), core.deduped(t).schema) for t in specs.CORE_ORDER})
+
+
 class ExportCoreTables(CoreTables):
     """The core tables read from yearly CSV export folders instead of Parquet snapshots."""
 
@@ -183,31 +189,39 @@ class ExportCoreTables(CoreTables):
 LOAD_LEVELS = (("account_info",), specs.ACCOUNT_LEVEL_CHILDREN, specs.DETAIL_CHILDREN)
 
 
+def write_loaded_years(store: TableStore, spec: specs.TableSpec, rows: DataFrame,
+                       parent: DataFrame | None) -> None:
+    """Store ``rows`` (one per key) by year, those without a parent or a whole key as rejects.
+
+    Only the years that occur in ``rows`` are replaced; the store's other years stay.  One
+    join marks the orphans.  The marked rows are checkpointed in the shared folder, from where
+    they are written to the table and to its rejects.
+    """
+    shared_dir(store.spark)
+    columns = rows.columns
+    if parent is not None:
+        known = parent.select(*spec.parent_key).distinct().withColumn("_kept", F.lit(True))
+        rows = rows.join(known, list(spec.parent_key), "left").select(*columns, "_kept")
+    else:
+        rows = rows.withColumn("_kept", F.lit(True))
+    for key in spec.key:
+        rows = rows.withColumn("_kept", F.coalesce("_kept", F.lit(False)) & F.col(key).isNotNull())
+    marked = rows.checkpoint()
+    years = [r[0] for r in marked.select(Y).distinct().collect() if r[0] is not None]
+    store.replace_years(spec.name, marked.where("_kept").drop("_kept"), years)
+    store.replace_years(f"_rejects/{spec.name}", marked.where("NOT _kept").drop("_kept"), years)
+
+
 def write_core_store(core: CoreTables, store: TableStore) -> None:
     """Write kept rows per table, parents before children, and set orphans aside.
 
-    Only the years that the exports hold are replaced; the store's other years stay.
     A child is checked against its parent's rows as written, so the parent's plan is not
-    recomputed, by one join that marks orphans.  The marked rows are checkpointed in the
-    shared folder, from where they are written to the table and to its rejects.  The
-    tables of one level are written concurrently.
+    recomputed.  The tables of one level are written concurrently.
     """
-    shared_dir(store.spark)
-
     def load(table: str) -> None:
         spec = specs.CORE_TABLES[table]
-        rows = core.deduped(table)
-        if spec.parent:
-            parent = (store.read(spec.parent, core.deduped(spec.parent).schema)
-                      .select(*spec.parent_key).distinct().withColumn("_kept", F.lit(True)))
-            rows = rows.join(parent, list(spec.parent_key), "left").select(*rows.columns, "_kept")
-        else:
-            rows = rows.withColumn("_kept", F.lit(True))
-        whole_key = F.forall(F.array(*[F.col(k).cast("string") for k in spec.key]), lambda k: k.isNotNull())
-        marked = rows.withColumn("_kept", F.coalesce("_kept", F.lit(False)) & whole_key).checkpoint()
-        years = [r[0] for r in marked.select(Y).distinct().collect() if r[0] is not None]
-        store.replace_years(table, marked.where("_kept").drop("_kept"), years)
-        store.replace_years(f"_rejects/{table}", marked.where("NOT _kept").drop("_kept"), years)
+        parent = store.read(spec.parent, core.deduped(spec.parent).schema) if spec.parent else None
+        write_loaded_years(store, spec, core.deduped(table), parent)
 
     for level in LOAD_LEVELS:
         run_concurrently([lambda t=t: load(t) for t in level])

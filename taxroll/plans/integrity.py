@@ -118,17 +118,17 @@ def check_foreign_keys_new_rows(spark: SparkSession, root: str, year: int = 2025
     return ig.check_foreign_keys(batch, parents, mode="new_rows")
 
 
-def append_batch(store: TableStore, batch: dict[str, DataFrame], parents: dict[str, DataFrame],
+def append_batch(store: TableStore, batch: dict[str, DataFrame], current: dict[str, DataFrame],
                  check: bool = True) -> None:
     """Add a batch of new rows (by table) to the store, parents first.
 
-    While checking, the batch is refused as a whole, before anything is written,
-    when one of its rows has no parent in ``parents`` or the batch itself.
+    ``current`` has the present rows of all core tables.  While checking, the batch is refused
+    as a whole, before anything is written, when one of its rows has no parent there or in the
+    batch itself.
     """
     if check:
-        every = {t: batch.get(t, df) for t, df in parents.items()} | dict(batch)
-        rows = {t: batch.get(t, every[t].limit(0)) for t in specs.CORE_ORDER if t in every}
-        ig.gate(ig.check_foreign_keys(rows, parents))
+        rows = {t: batch.get(t, current[t].limit(0)) for t in specs.CORE_ORDER}
+        ig.gate(ig.check_foreign_keys(rows, current))
     for table in specs.CORE_ORDER:
         if table in batch:
             store.append(table, batch[table])

@@ -162,6 +162,33 @@ CORE_TABLES: dict[str, TableSpec] = {
               ACCT_EXEMPT_VALUE, RES_DETAIL, COM_DETAIL, RES_ADDL)
 }
 CORE_ORDER = tuple(CORE_TABLES)
+
+# Five more core tables, exported together in one feed.  Their many columns follow one naming
+# rule, which gives the types.
+EXEMPTION_KEYS = {
+    "applied_std_exempt": (ACCOUNT, YEAR, "owner_seq_num"),
+    "abatement_exempt": (ACCOUNT, YEAR),
+    "freeport_exemption": (ACCOUNT, YEAR),
+    "total_exemption": (ACCOUNT, YEAR),
+    "account_tif": (ACCOUNT, YEAR),
+}
+
+
+def type_by_name(column: str) -> str:
+    """Type code of an exemption column, from the ending of its name."""
+    if column.endswith("_yr") or column in ("owner_seq_num", "days_taxable"):
+        return "int"
+    if column.endswith("_dt"):
+        return "date"
+    money = ("pct", "_amt", "_val", "_val_dif", "_mkt", "_taxable")
+    return "dec:15" if column.endswith(money) else "str"
+
+
+def exemption_spec(table: str, columns: list[str]) -> TableSpec:
+    return TableSpec(name=table, key=EXEMPTION_KEYS[table], types={c: type_by_name(c) for c in columns},
+                     parent="account_info", parent_key=(ACCOUNT, YEAR))
+
+
 ACCOUNT_LEVEL_CHILDREN = ("account_apprl_year", "taxable_object", "land", "multi_owner",
                           "acct_exempt_value")
 DETAIL_CHILDREN = ("res_detail", "com_detail", "res_addl")

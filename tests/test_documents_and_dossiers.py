@@ -71,27 +71,32 @@ def small_tables(spark):
     return {"account_info": info, "appraisal_review_board": protests, "res_addl": addl, **empty}
 
 
-def test_dossier_of_lonely_account_and_old_protest(spark):
+def documents_of(fragments):
+    """Puts the fragments of each account together, as a reader of the dossiers does."""
+    found = {}
+    for f in sorted(fragments, key=lambda f: (-(f.year or 0), f.item or "")):
+        content = json.loads(f.content)
+        document = found.setdefault(f.account_num, {})
+        document[f.path] = document.get(f.path, []) + content if isinstance(content, list) else content
+    return found
+
+
+def test_dossiers_of_small_and_large_accounts_have_one_form(spark):
     tables = small_tables(spark)
-    docs = account_dossiers(tables, summaries(tables), F.lit("now"), page_rows=10).collect()
-    a1 = [d for d in docs if d.account_num == "A1"]
-    assert len(a1) == 1
-    d = json.loads(a1[0].document)
-    assert d["summary"]["total_records"] == 1
-    assert d["summary"]["years_available"] == [2024]
-    assert d["data"]["appraisal_review_board"] == []
-    # a protest from a year absent in account_info is still in the dossier
-    a2 = sorted((d for d in docs if d.account_num == "A2"), key=lambda d: d.page)
-    assert any(json.loads(p.document)["data"]["appraisal_review_board"] for p in a2)
-    # 25 improvements over pages of about ten rows: every row once, each page sorted
-    rows = [r for p in a2 for r in json.loads(p.document)["data"]["property_details"]["res_addl"]]
-    assert sorted(r["seq_num"] for r in rows) == list(range(25))
-    assert len(a2) >= 2
-    for p in a2:
-        page = json.loads(p.document)["data"]["property_details"]["res_addl"]
-        keys = [(r["tax_obj_id"], r["seq_num"]) for r in page]
+    large = spark.range(20_000).selectExpr("'A1' AS account_num", "2024 AS appraisal_yr", "concat('T', id % 40) AS tax_obj_id",
+                                           "cast(id AS int) AS seq_num", "0D AS val_amt")
+    tables["res_addl"] = tables["res_addl"].union(large)
+    docs = documents_of(account_dossiers(tables, summaries(tables), F.lit("now")).collect())
+    assert set(docs) == {"A1", "A2"}
+    for account, n in (("A1", 20_000), ("A2", 25)):
+        assert docs[account]["account"] == {"account_number": account, "export_timestamp": "now", "year_filter": None}
+        rows = docs[account]["data.property_details.res_addl"]
+        assert sorted(r["seq_num"] for r in rows) == list(range(n))
+        keys = [(r["tax_obj_id"], r["seq_num"]) for r in rows]
         assert keys == sorted(keys)
-    assert json.loads(a2[0].document)["summary"]["total_records"] == 27
+    assert docs["A1"]["summary"]["total_records"] == 20_001
+    # a protest from a year absent in account_info is still in the dossier
+    assert docs["A2"]["data.appraisal_review_board"] and docs["A2"]["summary"]["total_records"] == 27
 
 
 def test_rows_to_json_styles(spark):

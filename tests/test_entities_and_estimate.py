@@ -1,9 +1,12 @@
 """Owner groups against a brute-force union-find; the value estimate on held-out 2025 values."""
 
+import re
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from taxroll.operators.graph import connected_components
-from taxroll.plans.core import clean_account_values
+from taxroll.plans.core import clean_account_info, clean_account_values
 from taxroll.plans.entities import owner_entity_groups
 from taxroll.plans.estimate import mass_appraisal_estimate
 
@@ -41,14 +44,29 @@ def test_components_chain_through_keys(spark):
     assert {r.node: r.component for r in got.collect()} == want
 
 
+def test_long_chain_is_one_component(spark):
+    nodes = [f"{i:04}" for i in range(300)]
+    links = [(n, f"k{i + d}") for i, n in enumerate(nodes) for d in (0, 1)]
+    got = connected_components(spark.createDataFrame([(n,) for n in nodes], "node string"),
+                               spark.createDataFrame(links, "node string, key string"))
+    assert {tuple(r) for r in got.collect()} == {(n, "0000") for n in nodes}
+
+
 def test_owner_groups_match_union_find(spark, root):
-    rows = owner_entity_groups(spark, root).collect()
-    by_group = {}
-    for r in rows:
-        by_group.setdefault(r.group_id, []).append(r.account_num)
-    for gid, members in by_group.items():
-        assert gid == min(members)
-        assert all(r.group_size == len(by_group[r.group_id]) for r in rows if r.group_id == gid)
+    info = clean_account_info(spark, root).where("appraisal_yr = 2025").collect()
+
+    def norm(text):
+        return re.sub(" +", " ", text or "").strip(" ").upper()
+
+    links = []
+    for r in info:
+        street = norm(r.owner_address_line3)
+        links += [(r.account_num, "n" + norm(r.owner_name1) if norm(r.owner_name1) else None),
+                  (r.account_num, f"m{street} {(r.owner_zipcode or '')[:5]}" if street else None)]
+    want = union_find([r.account_num for r in info], links)
+    sizes = Counter(want.values())
+    got = {r.account_num: (r.group_id, r.group_size) for r in owner_entity_groups(spark, root).collect()}
+    assert got == {a: (g, sizes[g]) for a, g in want.items()}
 
 
 def test_estimate_accuracy_on_held_out_year(spark, root):
