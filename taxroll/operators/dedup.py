@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 ColumnLike = str | Column
 
 _RANK = "__rank"
+_KEY = "__key"
 
 
 def _as_col(c: ColumnLike) -> Column:
@@ -40,9 +41,19 @@ def keep_first_per_key(df: DataFrame, keys: Sequence[ColumnLike],
 def keep_least_per_key(df: DataFrame, keys: Sequence[ColumnLike],
                        raw_columns: Sequence[str] | None = None,
                        priority: Sequence[Column] = ()) -> DataFrame:
-    """One row per key: highest ``priority`` first, then the least raw row in file order."""
+    """One row per key: highest ``priority`` first, then the least raw row in file order.
+
+    Repeated keys are found in the key columns alone.  Only their rows are ranked, which takes
+    every column; all other rows pass with the columns that the caller goes on to use.
+    """
     raw_columns = list(raw_columns if raw_columns is not None else df.columns)
-    return keep_first_per_key(df, keys, [*priority, *least_row_order(raw_columns)])
+    key = F.struct(*[_as_col(k).alias(f"k{i}") for i, k in enumerate(keys)])
+    repeated = df.groupBy(key.alias(_KEY)).count().where("count > 1").select(_KEY)
+    keyed = df.withColumn(_KEY, key)
+    single = keyed.join(repeated, _KEY, "left_anti").select(df.columns)
+    several = keyed.join(repeated, _KEY, "left_semi").select(df.columns)
+    return single.unionByName(
+        keep_first_per_key(several, keys, [*priority, *least_row_order(raw_columns)]))
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], count_name: str = "occurrences",
