@@ -10,19 +10,6 @@ from taxroll.operators.integrity import ForeignKeyViolation
 from taxroll.store import TableStore
 
 
-@pytest.fixture()
-def small(spark, tmp_path, root):
-    """Writes made-up rows, given by column, as the raw tables of a roll."""
-    def write(**tables):
-        for table, rows in tables.items():
-            schema = spark.read.parquet(f"{root}/{table}.parquet").schema
-            data = [tuple(row.get(c) for c in schema.names) for row in rows]
-            spark.createDataFrame(data, schema).write.mode("overwrite").parquet(f"{tmp_path}/{table}.parquet")
-        return str(tmp_path)
-
-    return write
-
-
 def owner(account, year, **more):
     return {"account_num": account, "appraisal_yr": year, **more}
 
