@@ -95,9 +95,9 @@ def drop_null_keys(df: DataFrame, spec: specs.TableSpec) -> DataFrame:
 class CoreTables:
     """The nine core tables as the load keeps them, built lazily from raw exports.
 
-    ``deduped[t]`` is typed with one row per key; ``kept[t]`` additionally has
-    its parent among the kept rows of the parent table (parents first).  A
-    table is only planned when a query asks for it.
+    ``deduped(t)`` is typed with one row per key; ``kept(t)`` additionally has
+    its parent among the kept rows of the parent table.  A table is only planned
+    when a query asks for it.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -119,11 +119,21 @@ class CoreTables:
             spec = specs.CORE_TABLES[table]
             df = drop_null_keys(self.deduped(table), spec)
             if spec.parent:
-                parent = self.kept(spec.parent).select(*spec.parent_key)
-                df = df.join(parent, list(spec.parent_key), "left_semi")
+                df = df.join(self.keys(spec.parent).select(*spec.parent_key), list(spec.parent_key), "left_semi")
             self._kept[table] = df
         return self._kept[table]
 
+    def keys(self, table: str) -> DataFrame:
+        """Typed keys of the kept rows, repeats included, for semi joins.
+
+        Deduplication removes rows but no key, so a scan of the raw key columns is enough.
+        """
+        spec = specs.CORE_TABLES[table]
+        keys = drop_null_keys(self.raw(table).select(*[core_typed_column(spec, k).alias(k) for k in spec.key]), spec)
+        if spec.parent:
+            keys = keys.join(self.keys(spec.parent).select(*spec.parent_key), list(spec.parent_key), "left_semi")
+        return keys
+
 
 
 def count_loads(store: TableStore, tables: dict[str, tuple[DataFrame, StructType]]) -> DataFrame:
