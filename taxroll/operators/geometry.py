@@ -235,41 +235,44 @@ def _segments(rings: list[list[tuple[float, float]]]):
 
 def _crossings(rings) -> dict[tuple[int, int], list[tuple[float, float]]]:
     """Intersection points per (ring, segment) other than vertices shared by both segments."""
-    segs = _segments(rings)
     found: dict[tuple[int, int], list[tuple[float, float]]] = {}
-    for i in range(len(segs)):
-        ri, si, a, b = segs[i]
-        for j in range(i + 1, len(segs)):
-            rj, sj, c, d = segs[j]
-            if max(a[0], b[0]) < min(c[0], d[0]) or max(c[0], d[0]) < min(a[0], b[0]) or \
-                    max(a[1], b[1]) < min(c[1], d[1]) or max(c[1], d[1]) < min(a[1], b[1]):
+    open_segs: list[tuple] = []  # those that may still reach the next segment, going from left to right
+    for seg in sorted(_segments(rings), key=lambda s: min(s[2][0], s[3][0])):
+        ri, si, a, b = seg
+        left, low, high = min(a[0], b[0]), min(a[1], b[1]), max(a[1], b[1])
+        open_segs = [s for s in open_segs if max(s[2][0], s[3][0]) >= left]
+        for rj, sj, c, d in open_segs:
+            if high < min(c[1], d[1]) or max(c[1], d[1]) < low:
                 continue
             for p in _intersections((a, b), (c, d)):
                 if p in (a, b) and p in (c, d):
                     continue
                 found.setdefault((ri, si), []).append(p)
                 found.setdefault((rj, sj), []).append(p)
+        open_segs.append(seg)
     return found
 
 
-def even_odd_area(rings: list[list[tuple[float, float]]]) -> float:
+def even_odd_area(rings: list[list[tuple[float, float]]], crossings=None) -> float:
     """Area covered an odd number of times by the rings (exact slab decomposition).
 
     Between consecutive vertex or crossing heights no two edges cross, so the
     odd-covered width is linear in y and the midpoint rule is exact per slab.
+    ``crossings`` are those of the rings, if known; further heights do no harm.
     """
-    segs = [(a, b) for _, _, a, b in _segments(rings) if a[1] != b[1]]
-    if not segs:
-        return 0.0
+    segs = [(a, b) if a[1] < b[1] else (b, a) for _, _, a, b in _segments(rings) if a[1] != b[1]]
+    segs.sort(key=lambda s: s[0][1], reverse=True)
     ys = {p[1] for ring in rings for p in ring}
-    for pts in _crossings(rings).values():
+    for pts in (_crossings(rings) if crossings is None else crossings).values():
         ys.update(p[1] for p in pts)
     ys = sorted(ys)
-    area = 0.0
+    area, active = 0.0, []
     for y0, y1 in zip(ys, ys[1:]):
         ym = (y0 + y1) / 2
-        xs = sorted(a[0] + (ym - a[1]) * (b[0] - a[0]) / (b[1] - a[1])
-                    for a, b in segs if min(a[1], b[1]) < ym < max(a[1], b[1]))
+        while segs and segs[-1][0][1] < ym:
+            active.append(segs.pop())
+        active = [s for s in active if s[1][1] > ym]
+        xs = sorted(a[0] + (ym - a[1]) * (b[0] - a[0]) / (b[1] - a[1]) for a, b in active)
         area += sum(xs[k + 1] - xs[k] for k in range(0, len(xs) - 1, 2)) * (y1 - y0)
     return area
 
@@ -279,6 +282,8 @@ def classify(geometry) -> tuple[str, float | None]:
     if geometry is None:
         return "null", None
     parts = geometry.get("parts") or []
+    if parts and parts[0]["kind"] in ("point", "line"):
+        return "valid", 0.0
     cleaned = [[_clean_ring(r) for r in (p.get("rings") or [])] for p in parts]
     if not parts or not any(len(set(r)) >= 3 for rings in cleaned for r in rings):
         return "dropped", None
@@ -286,9 +291,9 @@ def classify(geometry) -> tuple[str, float | None]:
     area = 0.0
     for rings in cleaned:
         rings = [r for r in rings if len(r) >= 2]
-        if _crossings(rings):
-            crossed = True
-        area += even_odd_area([r for r in rings if len(set(r)) >= 3])
+        crossings = _crossings(rings)
+        crossed = crossed or bool(crossings)
+        area += even_odd_area([r for r in rings if len(set(r)) >= 3], crossings)
     return ("repaired" if crossed else "valid"), area
 
 

@@ -1,6 +1,7 @@
 """Geometry: even-odd repair and area, planar acreage, Lambert conformal conic inversion."""
 
 import math
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -130,3 +131,17 @@ def test_lcc_inverse_round_trip(spark):
     # the false origin maps to the central meridian and the latitude of origin
     assert projected[0][0] == pytest.approx(1968500.0, abs=1e-6)
     assert projected[0][1] == pytest.approx(6561666.667, abs=1e-6)
+
+
+def test_crossings_match_a_check_of_every_pair():
+    random = Random(3)
+    for _ in range(50):
+        rings = [geo._clean_ring([(random.randrange(12), random.randrange(12)) for _ in range(9)]) for _ in range(2)]
+        segments, want = geo._segments(rings), set()
+        for i, (ri, si, a, b) in enumerate(segments):
+            for rj, sj, c, d in segments[i + 1:]:
+                for p in geo._intersections((a, b), (c, d)):
+                    if not (p in (a, b) and p in (c, d)):
+                        want |= {(ri, si, *(round(v, 9) for v in p)), (rj, sj, *(round(v, 9) for v in p))}
+        found = geo._crossings(rings)
+        assert {(r, s, *(round(v, 9) for v in p)) for (r, s), points in found.items() for p in points} == want
