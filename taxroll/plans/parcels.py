@@ -150,13 +150,19 @@ def parcel_properties_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def geometry_json(g: Column) -> Column:
-    """GeoJSON geometry text: Polygon for one part, MultiPolygon for several, null for none."""
+    """GeoJSON geometry text: one part alone, several as a Multi type, null for none."""
     rings = F.transform(g["parts"], lambda p: p["rings"])
-    poly = F.to_json(F.struct(F.lit("Polygon").alias("type"),
-                              F.get(rings, 0).alias("coordinates")))
-    multi = F.to_json(F.struct(F.lit("MultiPolygon").alias("type"), rings.alias("coordinates")))
+    lines = F.transform(rings, lambda r: F.get(r, 0))
+
+    def text(name: str, coordinates: Column) -> Column:
+        return F.to_json(F.struct(F.lit(name).alias("type"), coordinates.alias("coordinates")))
+
+    kind, single = F.get(g["parts"], 0)["kind"], F.size(g["parts"]) == 1
     return (F.when(g.isNull() | (F.size(g["parts"]) == 0), F.lit("null"))
-            .when(F.size(g["parts"]) == 1, poly).otherwise(multi))
+            .when(kind == "point", text("Point", F.get(F.get(lines, 0), 0)))
+            .when((kind == "line") & single, text("LineString", F.get(lines, 0)))
+            .when(kind == "line", text("MultiLineString", lines))
+            .when(single, text("Polygon", F.get(rings, 0))).otherwise(text("MultiPolygon", rings)))
 
 
 def parcel_geojson(spark: SparkSession, root: str, now: str | None = None) -> DataFrame:

@@ -2,18 +2,18 @@
 
 Discovery lists ``.shp`` files and their sidecars (``.shx``, ``.dbf``, ``.prj``,
 ``.cpg``, in either letter case) with ``binaryFile`` and no file content.  Each
-layer's index (``.shx``, 8 bytes per record) gives the record count, which is
-cut into ranges of ``records_per_task`` records; the ranges are spread over
-tasks, and each task seeks straight to its records in ``.shp`` (through the
-index offsets) and in ``.dbf`` (fixed-width rows).  A large layer is therefore
-decoded by many tasks, never by one.
+layer's index (``.shx``, 8 bytes per record) tells where its records lie; without
+one, the records' own headers do.  The index is cut into ranges of
+``records_per_task`` records, which are spread over tasks, and each task seeks
+straight to its records in ``.shp`` and in ``.dbf`` (fixed-width rows).  A large
+layer is therefore decoded by many tasks, never by one.
 
 Rows: ``source_file`` (layer path relative to the root), ``folder_name`` (top
 folder), ``shapefile_name``, ``crs_wkt`` (NULL without ``.prj``),
-``feature_index``, ``geometry`` (polygon parts of rings) and ``properties``
-(attribute name and JSON-encoded value).  Text attributes are decoded with the
+``feature_index``, ``geometry`` (parts of rings; a point or a line is a part with
+one ring) and ``properties`` (attribute name and JSON-encoded value).  Text attributes are decoded with the
 layer's ``.cpg`` encoding when given, else UTF-8, else Latin-1.  Empty and
-unreadable layers yield no rows.
+unreadable layers yield no rows; a damaged record costs only itself.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from taxroll.operators.geometry import GEOMETRY_TYPE
 from taxroll.session import ship_with_tasks
+from taxroll.sources.gis_layers import shape
 
 log = logging.getLogger(__name__)
 
@@ -117,13 +118,15 @@ def _signed_area(ring) -> float:
                * ring[i][1] for i in range(len(ring))) / 2
 
 
-def _polygon(content: bytes):
-    """Decode a (possibly Z) polygon record into parts of rings (outer clockwise)."""
+def _geometry(content: bytes):
+    """Decode a record into parts of rings; z is kept for polygons, whose outer rings are clockwise."""
     shape_type = struct.unpack("<i", content[:4])[0]
     if shape_type == 0:
         return None
     if shape_type not in POLYGON_TYPES:
-        raise ValueError(f"shape type {shape_type} is not a polygon")
+        kind, lines = shape(content)
+        name = "Point" if kind == "point" else "LineString" if len(lines) == 1 else "MultiLineString"
+        return {"type": name, "parts": [{"kind": kind, "rings": [line]} for line in lines]}
     n_parts, n_points = struct.unpack("<ii", content[36:44])
     starts = list(struct.unpack(f"<{n_parts}i", content[44:44 + 4 * n_parts]))
     at = 44 + 4 * n_parts
@@ -146,6 +149,21 @@ def _polygon(content: bytes):
     return {"type": "MultiPolygon" if len(parts) > 1 else "Polygon", "parts": parts}
 
 
+def _record_index(path: str) -> bytes:
+    """An index in the ``.shx`` form, from the headers of the records themselves."""
+    filesystem, inner = _open(path)
+    index, at = [], 100
+    with filesystem.open_input_file(inner) as f:
+        end = f.size()
+        while at + 8 <= end:
+            _, length = struct.unpack(">ii", f.read_at(8, at))
+            if length < 0:
+                break
+            index.append(struct.pack(">ii", at // 2, length))
+            at += 8 + 2 * length
+    return b"".join(index)
+
+
 def _layer_ranges(frames: Iterator[pd.DataFrame], records_per_task: int
                   ) -> Iterator[pd.DataFrame]:
     for frame in frames:
@@ -153,25 +171,24 @@ def _layer_ranges(frames: Iterator[pd.DataFrame], records_per_task: int
         for stem, files in zip(frame["stem"], frame["files"]):
             files = dict(files)
             try:
-                shx = files.get("shx")
-                n = (len(_read(shx)) - 100) // 8 if shx else 0
+                index = _read(files["shx"], 100) if files.get("shx") else _record_index(files["shp"])
                 wkt = _read(files["prj"]).decode("utf-8", errors="replace").strip() \
                     if files.get("prj") else None
                 enc = _read(files["cpg"]).decode("ascii").strip() if files.get("cpg") else None
             except OSError as exc:
                 log.warning("layer %s skipped: %s", stem, exc)
                 continue
-            for start in range(0, n, records_per_task):
+            for start in range(0, len(index) // 8, records_per_task):
                 out.append((stem, json.dumps(files), wkt, enc, start,
-                            min(n, start + records_per_task)))
-        yield pd.DataFrame(out, columns=["stem", "files", "crs_wkt", "encoding", "start", "end"])
+                            index[8 * start:8 * (start + records_per_task)]))
+        yield pd.DataFrame(out, columns=["stem", "files", "crs_wkt", "encoding", "start", "index"])
 
 
 def _decode_ranges(frames: Iterator[pd.DataFrame], root: str) -> Iterator[pd.DataFrame]:
     base = re.sub(r"^file:/+", "/", root).rstrip("/")
     for frame in frames:
         rows = []
-        for stem, files_json, wkt, enc, start, end in frame.itertuples(index=False):
+        for stem, files_json, wkt, enc, start, index in frame.itertuples(index=False):
             files = json.loads(files_json)
             encodings = [e for e in (enc, "utf-8", "latin-1") if e]
             rel = re.sub(r"^file:/+", "/", files["shp"])
@@ -179,7 +196,6 @@ def _decode_ranges(frames: Iterator[pd.DataFrame], root: str) -> Iterator[pd.Dat
             folder = rel.split("/", 1)[0]
             name = rel.rsplit("/", 1)[-1].rsplit(".", 1)[0]
             try:
-                index = _read(files["shx"], 100 + 8 * start, 8 * (end - start))
                 shp_fs, shp_path = _open(files["shp"])
                 shp = shp_fs.open_input_file(shp_path)
                 dbf = None
@@ -187,9 +203,12 @@ def _decode_ranges(frames: Iterator[pd.DataFrame], root: str) -> Iterator[pd.Dat
                     dbf_fs, dbf_path = _open(files["dbf"])
                     dbf = dbf_fs.open_input_file(dbf_path)
                     n_dbf, header_len, record_len, fields = _dbf_header(dbf.read_at(65536, 0))
-                for i in range(end - start):
-                    offset, length = struct.unpack(">ii", index[8 * i:8 * i + 8])
-                    content = shp.read_at(2 * length, 2 * offset + 8)
+                for i, (offset, length) in enumerate(struct.iter_unpack(">ii", index[:len(index) // 8 * 8])):
+                    try:
+                        geometry = _geometry(shp.read_at(2 * length, 2 * offset + 8))
+                    except (OSError, KeyError, ValueError, struct.error) as exc:
+                        log.warning("record %s of %s skipped: %s", start + i, stem, exc)
+                        continue
                     props = []
                     if dbf is not None and start + i < n_dbf:
                         rec = dbf.read_at(record_len, header_len + (start + i) * record_len)
@@ -198,12 +217,12 @@ def _decode_ranges(frames: Iterator[pd.DataFrame], root: str) -> Iterator[pd.Dat
                             props.append({"key": fname, "value": _dbf_value(
                                 rec[pos:pos + width], kind, encodings)})
                             pos += width
-                    rows.append((rel, folder, name, wkt, start + i, _polygon(content), props))
+                    rows.append((rel, folder, name, wkt, start + i, geometry, props))
                 shp.close()
                 if dbf is not None:
                     dbf.close()
             except (OSError, ValueError, struct.error) as exc:
-                log.warning("records %s-%s of %s skipped: %s", start, end, stem, exc)
+                log.warning("records of %s from %s skipped: %s", stem, start, exc)
         yield pd.DataFrame(rows, columns=["source_file", "folder_name", "shapefile_name",
                                           "crs_wkt", "feature_index", "geometry", "properties"])
 
@@ -214,7 +233,7 @@ def scan_shapefiles(spark: SparkSession, root: str, records_per_task: int = 2000
     layers = list_layers(spark, root)
     ranges = layers.select("stem", F.col("files").cast("map<string,string>")).mapInPandas(
         lambda it: _layer_ranges(it, records_per_task),
-        "stem string, files string, crs_wkt string, encoding string, start bigint, end bigint")
+        "stem string, files string, crs_wkt string, encoding string, start bigint, index binary")
     spread = ranges.repartition(F.col("stem"), F.col("start"))
     return spread.mapInPandas(lambda it: _decode_ranges(it, root), FEATURE_SCHEMA)
 
