@@ -194,6 +194,15 @@ class ExportCoreTables(CoreTables):
             self._raw[table] = align_schema(raw, specs.RAW_COLUMNS[table])
         return self._raw[table]
 
+    def exemptions(self, table: str) -> DataFrame | None:
+        """Raw rows of an exemption table in the columns of its files; None without a file."""
+        from taxroll.sources.csv_exports import scan_yearly_exports
+
+        try:
+            return scan_yearly_exports(self.spark, self.root, table, self.year).drop("_source_file")
+        except FileNotFoundError:
+            return None
+
 
 # Write order of the core load: each level's tables only depend on earlier levels.
 LOAD_LEVELS = (("account_info",), specs.ACCOUNT_LEVEL_CHILDREN, specs.DETAIL_CHILDREN)
@@ -239,11 +248,23 @@ def write_core_store(core: CoreTables, store: TableStore) -> None:
 
 def load_core_from_exports(spark: SparkSession, export_root: str, store_root: str,
                            year: int | None = None) -> DataFrame:
-    """The core load straight from yearly CSV export folders (all years, or one)."""
+    """The core load straight from yearly CSV export folders (all years, or one).
+
+    Loads the nine core tables, and those of the five exemption tables that have files.
+    """
     store = TableStore(spark, store_root)
     core = ExportCoreTables(spark, export_root, year)
     write_core_store(core, store)
-    return load_counts(core, store)
+    tables = {t: (core.raw(t), core.deduped(t).schema) for t in specs.CORE_ORDER}
+    owners = store.read("account_info", tables["account_info"][1])
+    for table in specs.EXEMPTION_KEYS:
+        raw = core.exemptions(table)
+        if raw is not None:
+            spec = specs.exemption_spec(table, raw.columns)
+            rows = dedup_core(raw, spec)
+            write_loaded_years(store, spec, rows, owners)
+            tables[table] = raw, rows.schema
+    return count_loads(store, tables)
 
 
 def load_core_tables(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:

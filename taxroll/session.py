@@ -41,6 +41,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def ship_with_tasks(module) -> None:
     """Pickle ``module``'s functions by value, so Python tasks need no installed copy of it."""
     from pyspark import cloudpickle

@@ -15,6 +15,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxroll.session import path_exists
+
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -27,9 +29,11 @@ class TableStore:
     def read(self, table: str, schema=None) -> DataFrame:
         """The stored table; with ``schema`` an empty or never-written table reads as no rows."""
         reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.path(table))
+        if schema is None:
+            return reader.parquet(self.path(table))
+        if not path_exists(self.spark, self.path(table)):
+            return self.spark.createDataFrame([], schema)
+        return reader.schema(schema).parquet(self.path(table))
 
     def _writer(self, df: DataFrame, year_column: str, sort_by: Iterable[str]):
         sort_by = [c for c in sort_by if c in df.columns]

@@ -2,10 +2,11 @@
 
 A file stream over the export root lists only new files (Spark's checkpoint
 remembers every file already seen), so a run after no new export reads
-nothing.  Each micro-batch maps its new files to (table, year) pairs and
-reloads exactly those table-years from all of their files; because a year is
-replaced as a whole, a reload also re-checks that year's child tables against
-their reloaded parents.  Only the file list reaches the driver.
+nothing.  The records of each export folder are kept beside the store, by the
+year that they name, which need not be the folder's.  A batch reads the folders of
+its new files again and rebuilds exactly the table-years that their records name,
+and those of child tables, whose parents may have changed.  Rows without a parent are set
+aside with the rejects.  Only the file list and the years reach the driver.
 """
 
 from __future__ import annotations
@@ -17,13 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from taxroll import specs
+from taxroll.functions import cleaning as fx
 from taxroll.functions.columns import align_schema
-from taxroll.plans.core import LOAD_LEVELS, dedup_core
+from taxroll.plans.core import LOAD_LEVELS, dedup_core, write_loaded_years
 from taxroll.sources.csv_exports import folder_year, scan_yearly_exports
 from taxroll.store import TableStore, run_concurrently
 
 log = logging.getLogger(__name__)
 Y = specs.YEAR
+RECORD_YEAR = "_year"
 BINARY_FILE_SCHEMA = ("path string, modificationTime timestamp, length bigint, "
                       "content binary")
 
@@ -36,24 +39,23 @@ def descendants(table: str) -> list[str]:
     return out
 
 
-def reload_table_year(spark: SparkSession, export_root: str, store: TableStore, table: str,
-                      year: int) -> None:
-    """Replace one table-year in the store from all of that year's export files."""
+def keep_records(spark: SparkSession, export_root: str, store: TableStore, table: str, folder: int) -> set[int]:
+    """Keeps the raw rows of a table's files in the folders of one year; returns the years they name."""
+    raw = align_schema(scan_yearly_exports(spark, export_root, table, folder), specs.RAW_COLUMNS[table])
+    path = f"{store.path(f'_records/{table}')}/folder={folder}"
+    raw.withColumn(RECORD_YEAR, fx.lenient_int(Y)).write.mode("overwrite").partitionBy(RECORD_YEAR).parquet(path)
+    years = spark.read.schema(f"{RECORD_YEAR} int").parquet(path).distinct().collect()
+    return {r[0] for r in years if r[0] is not None}
+
+
+def rebuild_years(spark: SparkSession, store: TableStore, table: str, years: set[int]) -> None:
+    """Replaces ``years`` of a table, and its rejects without a year, from all kept records."""
     spec = specs.CORE_TABLES[table]
-    try:
-        raw = scan_yearly_exports(spark, export_root, table, year)
-    except FileNotFoundError:
-        raw = spark.createDataFrame([], ", ".join(f"`{c}` string"
-                                                  for c in specs.RAW_COLUMNS[table]))
-    raw = align_schema(raw, specs.RAW_COLUMNS[table])
-    deduped = dedup_core(raw, spec).where(F.col(Y) == year).dropna(subset=list(spec.key))
-    if spec.parent:
-        parent = store.read(spec.parent, _schema(spark, spec.parent)).where(F.col(Y) == year) \
-            .select(*spec.parent_key)
-        kept = deduped.join(parent, list(spec.parent_key), "left_semi")
-    else:
-        kept = deduped
-    store.replace_years(table, kept, [year])
+    schema = ", ".join(f"`{c}` string" for c in specs.RAW_COLUMNS[table]) + f", folder int, {RECORD_YEAR} int"
+    records = store.read(f"_records/{table}", schema)
+    rows = records.where(F.col(RECORD_YEAR).isin(years) | F.col(RECORD_YEAR).isNull()).select(*specs.RAW_COLUMNS[table])
+    parent = store.read(spec.parent, _schema(spark, spec.parent)) if spec.parent else None
+    write_loaded_years(store, spec, dedup_core(rows, spec), parent)
 
 
 def _schema(spark: SparkSession, table: str):
@@ -78,13 +80,16 @@ def ingest_new_files(spark: SparkSession, export_root: str, store_root: str, che
                          .alias("stem"))
                  .where(F.col("year").isNotNull() & F.col("stem").isin(*tables))
                  .distinct().collect())
-        touched = {(r.stem, r.year) for r in files}
-        for t, y in list(touched):
-            touched.update((d, y) for d in descendants(t) if d in tables)
-        log.info("batch %s reloads %s", batch_id, sorted(touched))
+        touched: dict[str, set[int]] = {}
+        kept = run_concurrently([lambda r=r: (r.stem, keep_records(spark, export_root, store, r.stem, r.year))
+                                 for r in files])
+        for table, years in kept:
+            for t in (table, *descendants(table)):
+                touched.setdefault(t, set()).update(years)
+        log.info("batch %s rebuilds %s", batch_id, touched)
         for level in LOAD_LEVELS:
-            run_concurrently([lambda t=t, y=y: reload_table_year(spark, export_root, store, t, y)
-                              for t, y in sorted(touched) if t in level])
+            run_concurrently([lambda t=t: rebuild_years(spark, store, t, touched[t])
+                              for t in level if t in touched and t in tables])
 
     q = (listing.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())

@@ -76,3 +76,34 @@ def test_core_load_from_csv_exports_then_purge(spark, root):
     assert store.read("land").where("appraisal_yr = 2025").count() > 0
     purge_store(spark, store_root)
     assert all(store.read(t).count() == 0 for t in specs.CORE_ORDER)
+
+
+def test_rows_of_another_year_and_orphans_are_kept(spark, tmp_path):
+    # made-up exports: the 2025 folder corrects a 2024 row and holds a value without an owner
+    def write(folder, table, text):
+        (tmp_path / "exports" / folder).mkdir(parents=True, exist_ok=True)
+        (tmp_path / "exports" / folder / f"{table}.csv").write_text(text)
+
+    def load():
+        ingest_new_files(spark, str(tmp_path / "exports"), str(tmp_path / "store"), str(tmp_path / "ck"), TABLES)
+
+    write("ROLL2024", "account_info", "account_num,appraisal_yr\nA,2024\n")
+    write("ROLL2024", "account_apprl_year", "account_num,appraisal_yr,tot_val\nA,2024,5\nB,2024,7\n")
+    load()
+    store = TableStore(spark, str(tmp_path / "store"))
+    assert [r.account_num for r in store.read("_rejects/account_apprl_year").collect()] == ["B"]
+    write("ROLL2025", "account_info", "account_num,appraisal_yr\nB,2024\nA,2025\n")
+    load()
+    for table, key in (("account_info", ["A2024", "A2025", "B2024"]), ("account_apprl_year", ["A2024", "B2024"])):
+        assert sorted(f"{r.account_num}{r.appraisal_yr}" for r in store.read(table).collect()) == key
+    assert store.read("_rejects/account_apprl_year").count() == 0
+
+
+def test_exemption_exports_load_with_the_core_tables(spark, tmp_path):
+    # made-up exports: the second account has no owner row
+    folder = tmp_path / "exports" / "ROLL2024"
+    folder.mkdir(parents=True)
+    (folder / "ACCOUNT_INFO.CSV").write_text("account_num,appraisal_yr\nA,2024\n")
+    (folder / "TOTAL_EXEMPTION.CSV").write_text("account_num,appraisal_yr\nA,2024\nA,2024\nB,2024\n")
+    counts = load_core_from_exports(spark, str(tmp_path / "exports"), str(tmp_path / "store")).collect()
+    assert {tuple(r) for r in counts} == {("account_info", 2024, 1, 0, 0, 1), ("total_exemption", 2024, 3, 1, 1, 1)}
