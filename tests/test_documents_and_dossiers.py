@@ -59,7 +59,8 @@ def small_tables(spark):
                                      "account_num string, protest_yr int, note string")
     empty = {}
     names = ["account_apprl_year", "taxable_object", "land", "acct_exempt_value", "multi_owner",
-             "appraisal_notices", "res_detail", "com_detail"]
+             "appraisal_notices", "res_detail", "com_detail", "applied_std_exempt", "abatement_exempt",
+             "freeport_exemption", "account_tif"]
     for n in names:
         empty[n] = spark.createDataFrame([], "account_num string, appraisal_yr int, "
                                              "tax_obj_id string, section_num int, "
@@ -68,7 +69,8 @@ def small_tables(spark):
     addl = spark.createDataFrame([("A2", 2025, f"T{i % 3}", i, float(i)) for i in range(25)],
                                  "account_num string, appraisal_yr int, tax_obj_id string, "
                                  "seq_num int, val_amt double")
-    return {"account_info": info, "appraisal_review_board": protests, "res_addl": addl, **empty}
+    exempt = spark.createDataFrame([("A2", 2025)], "account_num string, appraisal_yr int")
+    return {"account_info": info, "appraisal_review_board": protests, "res_addl": addl, "total_exemption": exempt, **empty}
 
 
 def documents_of(fragments):
@@ -86,7 +88,9 @@ def test_dossiers_of_small_and_large_accounts_have_one_form(spark):
     large = spark.range(20_000).selectExpr("'A1' AS account_num", "2024 AS appraisal_yr", "concat('T', id % 40) AS tax_obj_id",
                                            "cast(id AS int) AS seq_num", "0D AS val_amt")
     tables["res_addl"] = tables["res_addl"].union(large)
-    docs = documents_of(account_dossiers(tables, summaries(tables), F.lit("now")).collect())
+    counted = {t: df for t, df in tables.items() if t != "total_exemption"}
+    docs = documents_of(account_dossiers(tables, summaries(counted), F.lit("now")).collect())
+    assert docs["A2"]["data.exemptions.total_exemption"] == [{"account_num": "A2", "appraisal_yr": 2025}]
     assert set(docs) == {"A1", "A2"}
     for account, n in (("A1", 20_000), ("A2", 25)):
         assert docs[account]["account"] == {"account_number": account, "export_timestamp": "now", "year_filter": None}
