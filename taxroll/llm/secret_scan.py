@@ -38,9 +38,17 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", least=20),
     Rule("hex", r"[0-9a-f]+", least=24),
 )
+#: A private key from its first line to its last.  Where the last line is missing, it ends with the
+#: headers and base64 lines that follow the first, which may be quoted or have written-out line feeds.
+#: Possessive groups keep long keys from using up the stack.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    r"(?:[^-]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"""|(?:(?:[\s"'>#*]|\\[nr])*+(?:(?:Proc-Type|DEK-Info):[^\n\\]*+"""
+    r"""|[A-Za-z0-9+/]{40,}+=*+|[A-Za-z0-9+/]++(?:=++|(?![^\S\n]*[^\s\\"']))))*+)""")
 #: Keys with a format of their own.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]+", least=20),
 )

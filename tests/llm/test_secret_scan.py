@@ -50,3 +50,27 @@ def test_redaction(spark):
     assert clean.columns == docs.columns
     assert {(r.text, r.n_chars) for r in clean.collect()} == {
         ("é [REDACTED], [REDACTED].", 25), ("clean", 5), (None, None)}
+
+
+def test_redaction_leaves_nothing_of_a_private_key(spark):
+    # Made up for the test: no real key has these characters.
+    lines = ["MIIEvQ" + "Zk7+" * 14 + "/9", *["Zk7/" * 16] * 500, "Zk7Zk7=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B2C3D\n\n"
+    body = "\n".join(lines)
+    texts = {
+        f"Before\n{begin}\n{body}\n{end}\nafter": "Before\n[REDACTED]\nafter",
+        f"{begin}\r\n{headers}{body}\r\n{end} {begin}\n{body}\n{end}": "[REDACTED] [REDACTED]",
+        f"{begin}\n{body}\n\nSome text - after it.": "[REDACTED]\n\nSome text - after it.",
+        f"{begin}\n{headers}{body[:-5]}": "[REDACTED]",
+        f"{begin}\n{body}\n-----BEGIN CERTIFICATE-----": "[REDACTED]\n-----BEGIN CERTIFICATE-----",
+        f'{{"key": "{begin}\\n' + "\\n".join(lines) + '\\n"}': '{"key": "[REDACTED]\\n"}',
+        f"{begin} {' '.join(lines)} and text": "[REDACTED] and text",
+        f"A key starts with {begin} as its first line.": "A key starts with [REDACTED] as its first line.",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in redact_secrets(docs).orderBy("doc_id").collect()] == list(texts.values())
+    assert [r.spans for r in find_secrets(docs).orderBy("doc_id").select(F.array_join(F.transform(
+        F.filter("secrets", lambda s: s["kind"] == "private_key"),
+        lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",").alias("spans")).collect()] == [
+        ",".join(s for s in spans_by_plain_search(t).split(",") if s.startswith("private_key")) for t in texts]
