@@ -7,7 +7,7 @@ they lie in, so that a short first heading or last paragraph stays.
 
 Blocks that are never article text (menus, page headers, footers, sidebars, notices, adverts,
 forms, scripts, comments) are stripped with the markup, by tag or by the words of their class, id
-and role.  Text inside links counts nothing in the sums, so a list of links makes no surge.
+and role.  A block around the page's article is not one of them, whatever its name.  Text inside links counts nothing in the sums, so a list of links makes no surge.
 """
 
 import re
@@ -24,12 +24,16 @@ from taxroll.llm.common import read_raw
 RAW = frozenset({"script", "style", "noscript", "template", "textarea", "title", "svg", "iframe"})
 #: Elements that are never part of an article.
 STRIPPED = frozenset({"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"})
+#: Those that are stripped even around an article; a form may hold the whole page.
+NEVER_WRAPPERS = STRIPPED - {"form"}
 #: Words of a class, id or role that mark such a block.
 STRIPPED_WORDS = frozenset({
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
     "comments", "cookie", "cookies", "disqus", "footer", "menu", "nav", "navbar", "navigation",
     "newsletter", "notice", "popup", "promo", "related", "share", "sharing", "sidebar", "social",
     "sponsor", "sponsored", "subscribe"})
+#: Words that make a name tell what a block has or lacks (``has-sidebar``), not what it is.
+LAYOUT_WORDS = frozenset({"has", "no", "with", "without"})
 #: Elements without content.
 VOID = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source",
                   "track", "wbr"})
@@ -50,20 +54,34 @@ MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""",
 WINDOW_LINES = 3
 
 
+def is_marked(attributes: str) -> bool:
+    """Whether a class, id or role names a block that is never article text."""
+    names = " ".join(MARKS.findall(attributes)).lower().split() if attributes else ()
+    return any(not STRIPPED_WORDS.isdisjoint(words) and LAYOUT_WORDS.isdisjoint(words)
+               for words in (re.split(r"[^a-z]+", name) for name in names))
+
+
 def is_stripped(tag: str, attributes: str, open_tags: list) -> bool:
     """Whether an element is boilerplate.  The header of an article belongs to it."""
     if tag in STRIPPED or tag == "header" and not any(t in ("article", "main") for t, _ in open_tags):
         return True
-    marks = " ".join(MARKS.findall(attributes)) if attributes else ""
-    return bool(marks) and tag not in ("html", "body", "article", "main") \
-        and not STRIPPED_WORDS.isdisjoint(re.split(r"[^a-z]+", marks.lower()))
+    return tag not in ("html", "body", "article", "main") and is_marked(attributes)
 
 
-def text_lines(html: str) -> list[tuple[str, int, int]]:
-    """The page's lines: text, length of the text outside links, number of the element around it."""
+def text_lines(html: str, wrappers: frozenset[int] = frozenset()) -> list[tuple[str, int, int]]:
+    """The page's lines: text, length of the text outside links, number of the element around it.
+
+    ``wrappers`` are places of opening tags whose elements are not stripped.  If the page's main
+    element, or all its articles, turn out to lie in stripped blocks, the page is read again with
+    the elements around them as wrappers.  Comments and teasers are often articles too, so one in
+    a stripped block does not count beside an article outside.
+    """
     lines: list[tuple[str, int, int]] = []
     parts: list[str] = []
     open_tags: list[tuple[str, int]] = [("body", 0)]  # name, number of the container
+    places = [0]  # of the open tags
+    around: dict[str, set[int]] = {"main": set(), "article": set()}  # those stripped
+    article_kept = False
     linked = stripped = numbers = at = 0
 
     def end_line():
@@ -80,7 +98,7 @@ def text_lines(html: str) -> list[tuple[str, int, int]]:
         nonlocal stripped
         if any(t not in INLINE for t, _ in open_tags[depth:]):
             end_line()
-        del open_tags[depth:]
+        del open_tags[depth:], places[depth:]
         if stripped >= depth:
             stripped = 0
 
@@ -121,12 +139,20 @@ def text_lines(html: str) -> list[tuple[str, int, int]]:
         if tag in CONTAINERS and not any(t in ("article", "main") for t, _ in open_tags):
             numbers += 1  # what lies deeper in an article belongs to it
             number = numbers
+        if tag == "main" or tag == "article" and not is_marked(found[3]):
+            if stripped:
+                around[tag].update(places)
+            else:
+                article_kept = True
         open_tags.append((tag, number))
-        if not stripped and is_stripped(tag, found[3], open_tags[:-1]):
+        places.append(at)
+        if not stripped and (tag in NEVER_WRAPPERS or at not in wrappers) \
+                and is_stripped(tag, found[3], open_tags[:-1]):
             stripped = len(open_tags) - 1
     add(html[at:])
     end_line()
-    return lines
+    missed = around["main"] or (set() if article_kept else around["article"])
+    return lines if missed <= wrappers else text_lines(html, wrappers | missed)
 
 
 def main_text(html: str | None) -> str:

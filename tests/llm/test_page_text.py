@@ -19,6 +19,13 @@ from taxroll.llm.page_text import extract_text, main_text, page_texts
     ("<header>Site</header><article><header><h1>T</h1></header><p>One.</p><aside>Box</aside><form>Name</form>"
      "<ul><li>Two<li>Three</ul><script>var a='<p>';</script><p>Four</article><footer>Imprint",
      "T\nOne.\nTwo\nThree\nFour"),
+    ("<div class='has-sidebar'><p>One.</p><div class='sidebar'>Box</div></div>", "One."),
+    ("<div class='page no-comments'><article><p>One.</p></article></div>", "One."),
+    ("<div class='sidebar-right'><form id=page><div class=menu>Home</div><article><p>One.</p><div class=share>Post"
+     "</div></article><div class=comments><article class=comment>I agree</article></div></form></div>", "One."),
+    ("<article>One.</article><div class=related><article>Other</article></div>", "One."),
+    ("<div id=banner-page><main>One.</main></div><aside><article>Other", "One."),
+    ("<div>One.</div><div class=comments><article class=comment>I agree</article></div>", "One."),
     ("<p title=\"a > b\">x</p><!-- <p>no</p> --><p title=it's>y</p>", "x\ny"),
 ])
 def test_pages(html, text):
