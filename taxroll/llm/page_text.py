@@ -52,6 +52,8 @@ MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>
                         |</?[a-zA-Z][^>]*>  # a tag with a stray quote""", re.DOTALL | re.VERBOSE)
 MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 WINDOW_LINES = 3
+#: Longer lines count as this long in the sums: a paragraph is one, however long its neighbours are.
+PARAGRAPH = 240
 
 
 def is_marked(attributes: str) -> bool:
@@ -160,7 +162,7 @@ def main_text(html: str | None) -> str:
     lines = text_lines(html or "")
     if not lines:
         return ""
-    lengths = [n for _, n, _ in lines]
+    lengths = [min(n, PARAGRAPH) for _, n, _ in lines]
     sums = [sum(lengths[i:i + WINDOW_LINES]) for i in range(len(lines))]
     peak = max(range(len(lines)), key=sums.__getitem__)
     dense = [i for i, n in enumerate(lengths) if n >= max(lengths) / 8]

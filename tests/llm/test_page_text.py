@@ -32,6 +32,14 @@ def test_pages(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("tag", ["div", "section", "td"])
+@pytest.mark.parametrize("words", [(50, 900, 50), (10, 9000, 20, 20), (60, 60, 60, 2000), (4000, 12, 50, 4000, 60)])
+def test_one_long_paragraph_does_not_rule_out_others(tag, words):
+    blocks = [" ".join(["words"] * n) for n in words]
+    page = "<div>Home</div>" + "".join(f"<{tag}>{b}</{tag}>" for b in blocks) + "<div>Imprint</div>"
+    assert main_text(page) == "\n".join(blocks)
+
+
 def test_crawled_pages_give_their_articles_in_full(spark, root):
     pages = {r.page_id: r.html for r in read_raw(spark, root, "pages").collect()}
     found = page_texts(spark, root).collect()
