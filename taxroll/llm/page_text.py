@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 
 from taxroll.llm.common import read_raw
 
-#: Elements whose content is code or data: it ends at the next closing tag of that name.
+#: Elements whose content is code or data: it ends at the next closing tag of that name.  Of them,
+#: only an svg can end within its opening tag.
 RAW = frozenset({"script", "style", "noscript", "template", "textarea", "title", "svg", "iframe"})
 #: Elements that are never part of an article.
 STRIPPED = frozenset({"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"})
@@ -121,6 +122,8 @@ def text_lines(html: str, wrappers: frozenset[int] = frozenset()) -> list[tuple[
             if depth:
                 close(depth)
             continue
+        if tag == "svg" and found[3].endswith("/"):
+            continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)

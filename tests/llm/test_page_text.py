@@ -26,6 +26,7 @@ from taxroll.llm.page_text import extract_text, main_text, page_texts
     ("<article>One.</article><div class=related><article>Other</article></div>", "One."),
     ("<div id=banner-page><main>One.</main></div><aside><article>Other", "One."),
     ("<div>One.</div><div class=comments><article class=comment>I agree</article></div>", "One."),
+    ("<p>One <svg class='icon'/>two.<p>Three<svg><path/></svg>.<script src=x />var a</script>", "One two.\nThree."),
     ("<p title=\"a > b\">x</p><!-- <p>no</p> --><p title=it's>y</p>", "x\ny"),
 ])
 def test_pages(html, text):
