@@ -117,8 +117,9 @@ def top_matches(vectors: DataFrame, queries: Column, k: int, id_col: str = "vec_
 
     The score is the inner product of the components as ``floor(256 * x)``.  A query does not match
     rows of its own id.  Equal scores go to the smaller id.  Fewer than ``k`` other rows are all
-    returned.  Rows whose id or vector is NULL, or with a component that is NULL or not finite, take no
-    part; shorter vectors count as followed by zeros.  Rows repeated in full count once.
+    returned.  Rows whose id or vector is NULL, or with a component that is NULL, not finite, or 262,144
+    or more either way (too large for exact 64-bit scores), take no part; shorter vectors count as
+    followed by zeros.  Rows repeated in full count once.
     """
     usable = (vectors.select(F.col(id_col).cast("long").alias("id"), quantised(F.col(vector_col)).alias("v"),
                              F.coalesce(queries, F.lit(False)).alias("asks"))
