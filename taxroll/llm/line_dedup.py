@@ -10,6 +10,7 @@ other document holds leave the filters, and that document keeps them from then o
 from __future__ import annotations
 
 from dataclasses import dataclass
+from hashlib import md5
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from taxroll.llm.common import read_raw, stored, unused_name
 
 LEAST_CHARS = 10
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+SPACE = b" \t\n\x0b\x0c\r"
 #: Lines for which a shard's filter is made at first.
 SHARD_LINES = 500_000
 #: Filters are sent to all tasks up to this size; beyond it all lines meet the exact table.
@@ -83,14 +84,14 @@ class CuckooFilter:
             self.table[bucket, np.argmax(self.table[bucket] == stored_print)] = 0
 
 
-def line_keys(text: Column) -> Column:
-    """A 128-bit key for each line of a text; NULL for lines that are too short to be compared.
+def line_keys(text: str) -> list[bytes | None]:
+    """A 128-bit key for each line of a text; None for lines that are too short to be compared.
 
     White space at both ends and the case of A-Z make no difference.
     """
-    lines = F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, UPPER.lower()), "\n", -1)
-    bare = F.transform(lines, lambda line: F.btrim(line, F.lit(" \t\n\x0b\x0c\r")))
-    return F.transform(bare, lambda line: F.when(F.length(line) >= LEAST_CHARS, F.unhex(F.md5(line))))
+    bare = [line.strip(SPACE) for line in text.encode().lower().split(b"\n")]  # bytes: only A-Z change
+    return [md5(line).digest() if len(line) >= 4 * LEAST_CHARS or len(line.decode()) >= LEAST_CHARS else None
+            for line in bare]
 
 
 def as_hashes(keys) -> np.ndarray:
@@ -167,80 +168,70 @@ class LineIndex:
             return LineIndex(references, lines, filters, self.shards)
         return LineIndex.build(references)  # a shard is new or full
 
-    def found(self, keys: Column, shards: Column) -> Column | None:
-        """Those of ``keys`` that the filters hold; None if the filters are too large to send."""
+    def possible(self) -> DataFrame:
+        """References to lines that the filters hold; all of them if the filters are too large to send."""
         if (self.filters.agg(F.sum(F.length("filter"))).first()[0] or 0) > BROADCAST_BYTES:
-            return None
-        tables = SparkSession.active().sparkContext.broadcast(
+            return self.references
+        tables = self.references.sparkSession.sparkContext.broadcast(
             {r["shard"]: bytes(r["filter"]) for r in self.filters.collect()})
 
-        @F.pandas_udf("array<binary>")
-        def look_up(keys: pd.Series, shards: pd.Series) -> pd.Series:
-            sizes = keys.map(len).to_numpy()
-            lines = np.array([k for row in keys for k in row], object)
-            held = np.zeros(len(lines), bool)
-            if len(lines):
-                hashes, shard = as_hashes(lines), np.concatenate(shards.to_list())
-                for number in np.unique(shard):
-                    if number in tables.value:
-                        table = np.frombuffer(tables.value[number], np.uint16).reshape(-1, SLOTS)
-                        held[shard == number] = CuckooFilter(table).holds(hashes[shard == number])
-            ends = np.cumsum(sizes)
-            return pd.Series([list(lines[a:b][held[a:b]]) for a, b in zip(ends - sizes, ends)], dtype=object)
-
-        return look_up(keys, shards)
-
-    def dropped(self, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-        """``(id, lines)``: keys of the lines that each document loses."""
-        keys = docs.where(F.col(id_col).isNotNull()).select(
-            F.col(id_col).alias("id"), distinct_keys(text_col).alias("lines")).where(F.size("lines") > 0)
-        found = self.found(F.col("lines"), F.transform("lines", lambda k: self.shard_of(k, self.shards)))
-        held = keys.select("id", F.explode("lines" if found is None else found).alias("line"))
-        least = self.references.count() * FREQUENT_SHARE
+        @F.pandas_udf("boolean")
+        def held(lines: pd.Series, shards: pd.Series) -> pd.Series:
+            found, hashes, shards = np.zeros(len(lines), bool), as_hashes(lines), shards.to_numpy()
+            for shard in np.unique(shards):
+                if shard in tables.value:
+                    table = np.frombuffer(tables.value[shard], np.uint16).reshape(-1, SLOTS)
+                    found[shards == shard] = CuckooFilter(table).holds(hashes[shards == shard])
+            return pd.Series(found)
+
+        return self.references.where(held("line", self.shard_of(F.col("line"), self.shards)))
+
+    def dropped(self) -> DataFrame:
+        """``(id, lines)``: keys of the lines that documents lose."""
+        least, possible = self.references.count() * FREQUENT_SHARE, self.possible()
         frequent = F.broadcast(self.lines.where(F.col("documents") > least))
         rare = self.lines.where(F.col("documents") <= least)
-        kept_elsewhere = (held.join(frequent, "line").unionByName(
-            held.join(frequent, "line", "left_anti").join(rare, "line")).where(F.col("keeper") < F.col("id")))
+        kept_elsewhere = (possible.join(frequent, "line").unionByName(
+            possible.join(frequent, "line", "left_anti").join(rare, "line")).where(F.col("keeper") < F.col("id")))
         return kept_elsewhere.groupBy("id").agg(F.collect_set("line").alias("lines"))
 
     def clean(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               name: str = "line_counts") -> DataFrame:
-        """``docs`` without the lines that a document with a smaller id keeps.
+        """``docs``, which are in the index, without the lines that a document with a smaller id keeps.
 
         A struct column ``name`` has the lines before (``n_lines``) and those dropped (``n_dropped``).
         """
-        of, lines = unused_name(docs, "of_document"), unused_name(docs, "dropped_lines")
-        dropped = self.dropped(docs, id_col, text_col).toDF(of, lines)
+        of, lines, result = (unused_name(docs, n) for n in ("of_document", "dropped_lines", "without_lines"))
+        dropped = self.dropped().toDF(of, lines)
         text = F.coalesce(text_col, F.lit(""))
 
         @F.pandas_udf("text string, n_dropped long")
-        def without(texts: pd.Series, keys: pd.Series, dropped: pd.Series) -> pd.DataFrame:
+        def without(texts: pd.Series, dropped: pd.Series) -> pd.DataFrame:
             rows = []
-            for text, row, gone in zip(texts, keys, dropped):
+            for text, gone in zip(texts, dropped):
                 if text is None:
                     rows.append((None, 0))
                 else:
-                    gone = set(gone)
-                    kept = [line for line, key in zip(text.split("\n"), row) if key not in gone]
-                    rows.append(("\n".join(kept), len(row) - len(kept)))
+                    gone, keys = set(gone), line_keys(text)
+                    kept = [line for line, key in zip(text.split("\n"), keys) if key not in gone]
+                    rows.append(("\n".join(kept), len(keys) - len(kept)))
             return pd.DataFrame(rows, columns=["text", "n_dropped"])
 
-        some, result = F.col(lines).isNotNull(), unused_name(docs, "without_lines")
+        n_lines = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
         return (docs.join(dropped, F.col(id_col) == F.col(of), "left")
-                .withColumn(result, without(F.when(some, text), F.when(some, line_keys(F.col(text_col))), lines))
-                .withColumn(name, F.struct((F.length(text) - F.length(F.translate(text, "\n", "")) + 1).cast("long")
-                                           .alias("n_lines"), F.col(result)["n_dropped"].alias("n_dropped")))
+                .withColumn(result, without(F.when(F.col(lines).isNotNull(), text), lines))
+                .withColumn(name, F.struct(n_lines.cast("long").alias("n_lines"), F.col(result)["n_dropped"]))
                 .withColumn(text_col, F.coalesce(F.col(result)["text"], text))
                 .select(*docs.columns, name))
 
 
-def distinct_keys(text_col: str) -> Column:
-    return F.array_compact(F.array_distinct(line_keys(F.col(text_col))))
-
-
 def references_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    @F.pandas_udf("array<binary>")
+    def different(texts: pd.Series) -> pd.Series:
+        return pd.Series([list({k for k in line_keys(t or "") if k}) for t in texts], dtype=object)
+
     return docs.where(F.col(id_col).isNotNull()).select(
-        F.explode(distinct_keys(text_col)).alias("line"), F.col(id_col).alias("id"))
+        F.explode(different(text_col)).alias("line"), F.col(id_col).alias("id"))
 
 
 def line_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LineIndex:
