@@ -57,7 +57,8 @@ class BlockedPostings:
     def __init__(self, weights: np.ndarray):
         # Similar documents follow each other: those nearest to one of a few leaders of the shard.
         leaders = weights[::max(1, len(weights) // LEADERS)][:LEADERS].astype(np.float32)
-        nearest = (weights.astype(np.float32) @ leaders.T / (np.linalg.norm(leaders, axis=1) + 1)).argmax(axis=1)
+        leaders /= np.linalg.norm(leaders, axis=1)[:, None] + 1
+        nearest = (weights.astype(np.float32) @ leaders.T).argmax(axis=1)
         self.order = np.argsort(nearest, kind="stable")
         self.weights, cluster = weights[self.order], nearest[self.order]
         terms, rows = np.nonzero(self.weights.T)
@@ -68,14 +69,16 @@ class BlockedPostings:
         new |= (np.arange(len(terms)) - runs[np.cumsum(new) - 1]) % BLOCK_ROWS == 0
         self.rows, self.starts = rows, np.append(np.flatnonzero(new), len(terms))
         self.first = np.searchsorted(terms[self.starts[:-1]], np.arange(weights.shape[1] + 1))  # block of a term
-        self.summaries = np.empty((len(self.starts) - 1, weights.shape[1]), np.int32)
+        # In steps of 16, rounded up: half the memory, and bounds stay bounds.
+        steps = (self.weights + 15 >> 4).astype(np.uint16)
+        self.summaries = np.empty((len(self.starts) - 1, weights.shape[1]), np.uint16)
         for block, (start, end) in enumerate(zip(self.starts, self.starts[1:])):
-            self.weights[rows[start:end]].max(axis=0, out=self.summaries[block])
+            steps[rows[start:end]].max(axis=0, out=self.summaries[block])
 
     def best(self, terms: np.ndarray, factors: np.ndarray, k: int, least: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows and scores among which are the ``k`` best, ties included, of at least ``least``."""
         blocks = np.concatenate([np.arange(self.first[t], self.first[t + 1]) for t in terms])
-        bounds = self.summaries[blocks[:, None], terms] @ factors
+        bounds = self.summaries[blocks[:, None], terms] @ (16 * factors)
         order = np.argsort(-bounds, kind="stable")
         blocks, bounds = blocks[order], bounds[order]
         seen, rows, scores = np.zeros(len(self.weights), bool), np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -133,6 +136,7 @@ def search_pass(docs: DataFrame, items: dict, k: int) -> DataFrame:
                     weights = np.zeros((len(shard), len(columns)), np.int32)
                     weights[row[own], column[own]] = weight[own]
                     postings = BlockedPostings(weights)
+                    del weights
                     for item, wanted in members:
                         old_ids, old = found[item]
                         least = int(old.min()) if len(old) == k else 1

@@ -58,11 +58,12 @@ def test_blocks_are_skipped_but_no_good_document_is():
     weights = np.where(topics[rng.integers(0, 8, 1500)], rng.integers(1, 1000, (1500, 60)), 0).astype(np.int32)
     postings = BlockedPostings(weights)
     for block, (start, end) in enumerate(zip(postings.starts, postings.starts[1:])):
-        assert (postings.summaries[block] == postings.weights[postings.rows[start:end]].max(axis=0)).all()
+        largest = postings.weights[postings.rows[start:end]].max(axis=0)
+        assert (postings.summaries[block] == -(-largest // 16)).all()
     wanted, factors = np.flatnonzero(topics[3]), np.full(topics[3].sum(), 7)
     scores = weights[:, wanted].astype(int) @ factors
     least = int(np.sort(scores)[-10])
     rows, found = postings.best(wanted, factors, 10, least)
     assert sorted(rows) == list(np.flatnonzero(scores >= least)) and (found == scores[rows]).all()
-    bounds = postings.summaries[:, wanted].astype(int) @ factors
+    bounds = 16 * postings.summaries[:, wanted].astype(int) @ factors
     assert (bounds < least).any()
