@@ -24,7 +24,7 @@ from taxroll.llm.common import read_raw, stored
 #: ASCII letters, small, and digits stay, as do all other alphabets; the rest of ASCII separates terms.
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32
                    for b in range(256))
-SHARD_ROWS, BLOCK_ROWS, LEADERS = 2048, 64, 16
+SHARD_ROWS, BLOCK_ROWS, LEADERS = 1024, 64, 16
 #: Terms of the items that are searched together; each shard has a table of so many columns.
 GROUP_TERMS = 4096
 #: Text of items that is sent to all tasks at once.  More items are searched in several passes.
