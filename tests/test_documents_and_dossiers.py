@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from taxroll.operators.account_documents import account_lines, write_account_documents
 from taxroll.operators.dossier import account_dossiers
 from taxroll.plans import documents, parcels
 from taxroll.plans.dossiers import summaries
@@ -103,6 +104,33 @@ def test_dossiers_of_small_and_large_accounts_have_one_form(spark):
     assert docs["A2"]["data.appraisal_review_board"] and docs["A2"]["summary"]["total_records"] == 27
 
 
+def test_each_account_document_can_be_read_alone(spark, tmp_path):
+    tables = small_tables(spark)
+    large = spark.range(20_000).selectExpr("'A1' AS account_num", "2000 + id % 25 AS appraisal_yr",
+                                           "concat('T', id % 40) AS tax_obj_id", "cast(id AS int) AS seq_num",
+                                           "0D AS val_amt")
+    tables["res_addl"] = tables["res_addl"].union(large)
+    orphan = spark.createDataFrame([("A9", 2024)], "account_num string, appraisal_yr int")
+    tables["total_exemption"] = tables["total_exemption"].union(orphan)
+    lines = account_lines(tables)
+    for file_bytes in (1 << 30, 1 << 10):  # a second run leaves nothing of the first
+        index = write_account_documents(lines, summaries(tables), str(tmp_path), "now", file_bytes).collect()
+        found = {}
+        for r in index:
+            with open(r.file.removeprefix("file:"), "rb") as file:
+                file.seek(r.offset)
+                found[r.account_num] = json.loads(file.read(r.length))
+        files = list((tmp_path / "documents").rglob("*.txt"))
+        assert sum(f.stat().st_size for f in files) == sum(r.length for r in index)
+        assert set(found) == {"A1", "A2"}
+        assert found["A2"]["data"]["exemptions"]["total_exemption"] == [{"account_num": "A2", "appraisal_yr": 2025}]
+        assert found["A2"]["data"]["other"] == {"account_tif": [], "multi_owner": []}
+        assert found["A2"]["summary"]["exemption_records"] == 1 and found["A2"]["year_filter"] is None
+        rows = found["A1"]["data"]["property_details"]["res_addl"]
+        keys = [(-r["appraisal_yr"], r["tax_obj_id"], r["seq_num"]) for r in rows]
+        assert sorted(k[2] for k in keys) == list(range(20_000)) and keys == sorted(keys)
+
+
 def test_rows_to_json_styles(spark):
     import datetime as dt
     from decimal import Decimal
