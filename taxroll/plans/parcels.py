@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxroll.operators import geometry as geo
+from taxroll.operators.projections import in_degrees, projection_name
 from taxroll.plans import sqlparts as sq
 from taxroll.plans.core import clean_account_info, clean_account_values
 from taxroll.sources.tables import read_raw
@@ -47,22 +48,18 @@ def parcel_id() -> Column:
 def reproject_parcels(spark: SparkSession, root: str) -> DataFrame:
     """Feature bounds in longitude and latitude after inverting the layer's projection.
 
-    The projection constants are computed per row once, then every vertex is
-    converted by a nested ``transform`` in the JVM.  Layers without a CRS keep
-    their coordinates (``missing``); other projections are flagged
-    ``unsupported`` and kept as they are.
+    Layers without a CRS keep their coordinates (``missing``); projections that cannot be
+    inverted are flagged ``unsupported`` and kept as they are.
     """
-    f = features(spark, root)
-    params = geo.lcc_parameters(F.col("crs_wkt"))
-    staged = f.select(*FEATURE_KEY, "crs_wkt", "geometry", params.alias("_p"))
-    staged = staged.select("*", geo.lcc_constants(F.col("_p")).alias("_k"))
-    converted = geo.map_vertices(F.col("geometry"), geo.lcc_inverse(F.col("_k")))
-    status = (F.when(F.col("crs_wkt").isNull(), "missing")
-              .when(F.col("_p.ok"), "converted").otherwise("unsupported"))
-    out = staged.select(*FEATURE_KEY, status.alias("crs_status"),
-                        F.when(status == "converted", converted).otherwise(F.col("geometry"))
-                        .alias("g"))
-    return out.select(*FEATURE_KEY, "crs_status", *geo.bounds(F.col("g")))
+    return feature_bounds(features(spark, root)).drop("projection")
+
+
+def feature_bounds(feature_rows: DataFrame) -> DataFrame:
+    """Projection, conversion status and bounds in degrees of each feature of any layers."""
+    degrees, status = in_degrees(F.col("geometry"), F.col("crs_wkt"))
+    return (feature_rows.select(*FEATURE_KEY, projection_name(F.col("crs_wkt")).alias("projection"),
+                                status.alias("crs_status"), degrees.alias("g"))
+            .select(*FEATURE_KEY, "projection", "crs_status", *geo.bounds(F.col("g"))))
 
 
 def repair_parcel_geometry(spark: SparkSession, root: str,
@@ -178,12 +175,7 @@ def features_to_geojson(feature_rows: DataFrame, now: str | None = None) -> Data
     left out; a NULL geometry is kept as ``null``.
     """
     repaired = geo.repair_features(feature_rows).where(F.col("status") != "dropped")
-    params = geo.lcc_parameters(F.col("crs_wkt"))
-    staged = repaired.select("*", params.alias("_p"))
-    staged = staged.select("*", geo.lcc_constants(F.col("_p")).alias("_k"))
-    wgs84 = F.when(F.col("_p.ok"), geo.map_vertices(F.col("geometry"),
-                                                     geo.lcc_inverse(F.col("_k")))
-                   ).otherwise(F.col("geometry"))
+    wgs84, _ = in_degrees(F.col("geometry"), F.col("crs_wkt"))
     rounded = geo.round_vertices(wgs84, 6)
     stamp = F.lit(now) if now else F.date_format(F.current_timestamp(),
                                                  "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
@@ -198,7 +190,7 @@ def features_to_geojson(feature_rows: DataFrame, now: str | None = None) -> Data
         F.lit('{"type":"Feature",'), F.regexp_replace(lineage, r"^\{|\}$", ""),
         F.lit(',"geometry":'), geometry_json(rounded),
         F.lit(',"properties":'), properties_json(F.col("properties")), F.lit("}"))
-    return staged.select(*FEATURE_KEY, "folder_name", "shapefile_name", fid.alias("feature_id"),
+    return repaired.select(*FEATURE_KEY, "folder_name", "shapefile_name", fid.alias("feature_id"),
                          "status", doc.alias("document"))
 
 
