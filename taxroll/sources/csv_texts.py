@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import re
 import sys
+from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -82,4 +84,29 @@ def parse_table(files: DataFrame, columns: Sequence[str], year_column: str = "ap
     return files.select("path", "content", "folder_year").mapInPandas(parse, schema)
 
 
+def value_counts(files: DataFrame) -> DataFrame:
+    """Every column named in a header of ``files`` (from :func:`table_files`) with its values.
+
+    ``(table_name, column_name, value, records, files)``: a value repeats once for each batch of
+    records that holds it, and empty or lacking fields are NULL.  ``files`` is 1 on one row per
+    file and column, so that its sum counts the files that have the column.
+    """
+    names = ["table_name", "column_name", "value", "records", "files"]
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for table, content in frame.itertuples(index=False):
+                found = records(content)
+                header = [column_name(n) for n in next(found, [])]
+                columns = {c: header.index(c) for c in header if c.strip()}
+                yield pd.DataFrame([(table, c, None, 0, 1) for c in columns], columns=names)
+                while batch := list(islice(found, ROWS_PER_BATCH)):
+                    rows = [(table, c, value, n, 0) for c, at in columns.items() for value, n in
+                            Counter(r[at] or None if at < len(r) else None for r in batch).items()]
+                    yield pd.DataFrame(rows, columns=names)
+
+    return files.select("table_name", "content").mapInPandas(
+        count, "table_name string, column_name string, value string, records bigint, files bigint")
+
+
 ship_with_tasks(sys.modules[__name__])
