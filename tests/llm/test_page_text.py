@@ -1,4 +1,5 @@
 import re
+import time
 from html import unescape
 
 import pytest
@@ -28,11 +29,38 @@ from taxroll.llm.page_text import extract_text, main_text, page_texts
     ("<div>One.</div><div class=comments><article class=comment>I agree</article></div>", "One."),
     ("<p>One <svg class='icon'/>two.<p>Three<svg><path/></svg>.<script src=x />var a</script>", "One two.\nThree."),
     ("<p title=\"a > b\">x</p><!-- <p>no</p> --><p title=it's>y</p>", "x\ny"),
+    ("<article><div class=related-work>One.</div><p id=share-price>Two.<section class='social-history'>Three.</section>"
+     "<div class='share-buttons'>Post</div></article><section class='replies'>I agree</section><div class='alert'>We use"
+     " cookies</div><div class='consent-box'>Accept</div>", "One.\nTwo.\nThree."),
+    (f"<form action=x><div class=menu>Home</div><input name=q><p>{'One two. ' * 20}</p><p>{'Three. ' * 30}</p></form>",
+     f"{'One two. ' * 20}".strip() + "\n" + f"{'Three. ' * 30}".strip()),
+    (f"<p>{'One two. ' * 20}</p><form>{'Terms of use. ' * 9}<button>Send</button></form>", ("One two. " * 20).strip()),
 ])
 def test_pages(html, text):
     assert main_text(html) == text
 
 
+def test_line_blocks_find_the_article_among_unmarked_blocks():
+    """No tag, class or id tells these menus, teasers and imprints from the article."""
+    links = "".join(f"<div><a href=/{n}>A section of this site, number {n}</a></div>" for n in range(30))
+    short = "".join(f"<div>{word}</div>" for word in ("Imprint", "Contact", "2024"))
+    text = [f"Paragraph {n} of the article runs on for a while, with some more words in it." * 3 for n in range(6)]
+    page = f"<body>{links}<div><h1>Title</h1>{''.join(f'<p>{t}</p>' for t in text)}</div>{links}{short}</body>"
+    assert main_text(page) == "\n".join(["Title", *text])
+
+
+@pytest.mark.parametrize("part", ["<a '", "<a ' ", "<a b=\"", "<a \"'>", "<div>", "<b>", "<b><div></div>", "</x>", "<b></i>",
+                                  "<div class=menu><p>", "<form>", "<", "<!-", "<p>x", "<script>"])
+def test_time_grows_in_proportion_to_the_page(part):
+    def seconds(copies):
+        start = time.perf_counter()
+        main_text(part * copies + "<p>end</p>")
+        return time.perf_counter() - start
+
+    seconds(100)
+    assert seconds(20_000) < 40 * max(0.002, min(seconds(2_000) for _ in range(3)))
+
+
 @pytest.mark.parametrize("tag", ["div", "section", "td"])
 @pytest.mark.parametrize("words", [(50, 900, 50), (10, 9000, 20, 20), (60, 60, 60, 2000), (4000, 12, 50, 4000, 60)])
 def test_one_long_paragraph_does_not_rule_out_others(tag, words):
