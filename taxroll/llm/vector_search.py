@@ -7,13 +7,14 @@ weight become a sum of that weight and a carry of the next.  The sums are bit sl
 best rows are picked from the highest slice downwards.  Rows that tie at the boundary are resolved
 by their id, and the few chosen rows' scores are read back from the slices.
 
-Queries are dealt out in groups and rows in blocks, and each pair of a group and a block is one task
-of fixed size.
+Rows are dealt out in blocks of a fixed size, once.  A task builds a block's index and then answers
+all queries as they stream past, so memory depends on neither the number of rows nor that of queries.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -23,17 +24,18 @@ from pyspark.sql import functions as F
 from taxroll.llm.common import read_raw
 
 BLOCK_ROWS = 65_536
-GROUP_QUERIES = 512
-#: Components up to this size either way keep scores within 64 bits.
-LARGEST = 1 << 26
+#: Vectors with a component from this size on, either way, have blocks of their own: more digits to add.
+LARGE = 1 << 26
+#: Components beyond this size are held at it.
+LARGEST = 1 << 57
 
 
 def quantised(vector: Column, scale: int = 256) -> Column:
     """Components as ``floor(scale * x)``; NULL for a vector that is NULL or holds a component
-    that is NULL, not finite, or too large for exact 64-bit scores."""
-    numbers = F.transform(vector, lambda x: x.cast("double") * scale)
-    usable = F.forall(numbers, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < LARGEST), F.lit(False)))
-    return F.when(usable, F.transform(numbers, lambda x: F.floor(x).cast("int")))
+    that is NULL or not finite."""
+    usable = F.forall(vector, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
+    return F.when(usable, F.transform(vector, lambda x: F.floor(F.greatest(F.lit(-float(LARGEST)), F.least(
+        F.lit(float(LARGEST)), x.cast("double") * scale))).cast("long")))
 
 
 def as_matrix(vectors: pd.Series, width: int) -> np.ndarray:
@@ -66,7 +68,7 @@ class BitSlicedBlock:
         component, which keeps all terms positive.
         """
         largest = (1 << self.digits) - 1
-        offset = int(query @ self.least) + int(query[query < 0].sum()) * largest
+        offset = sum(int(q) * (int(low) + (largest if q < 0 else 0)) for q, low in zip(query, self.least))
         flip = np.where(query < 0, self.all_rows[:, None], np.uint64(0)).T[None]
         terms, size = self.slices ^ flip, np.abs(query)
         stacks: dict[int, list[np.ndarray]] = defaultdict(list)
@@ -117,34 +119,44 @@ def top_matches(vectors: DataFrame, queries: Column, k: int, id_col: str = "vec_
 
     The score is the inner product of the components as ``floor(256 * x)``.  A query does not match
     rows of its own id.  Equal scores go to the smaller id.  Fewer than ``k`` other rows are all
-    returned.  Rows whose id or vector is NULL, or with a component that is NULL, not finite, or 262,144
-    or more either way (too large for exact 64-bit scores), take no part; shorter vectors count as
-    followed by zeros.  Rows repeated in full count once.
+    returned.  Rows whose id or vector is NULL, or with a component that is NULL or not finite, take no
+    part; shorter vectors count as followed by zeros, and components of 2^49 or more either way are held
+    there.  A score beyond 64 bits is ranked exactly but returned as NULL.  Rows repeated in full count
+    once.
     """
     usable = (vectors.select(F.col(id_col).cast("long").alias("id"), quantised(F.col(vector_col)).alias("v"),
                              F.coalesce(queries, F.lit(False)).alias("asks"))
-              .where("id IS NOT NULL AND v IS NOT NULL").distinct())
-    sizes = usable.agg(F.count("*"), F.count_if("asks"), F.max(F.size("v"))).first()
-    blocks, groups, width = sizes[0] // BLOCK_ROWS + 1, sizes[1] // GROUP_QUERIES + 1, max(0, sizes[2] or 0)
+              .where("id IS NOT NULL AND v IS NOT NULL").distinct()
+              .withColumn("large", F.exists("v", lambda x: F.abs(x) >= LARGE)))
+    total, large, width = usable.agg(F.count("*"), F.count_if("large"), F.max(F.size("v"))).first()
+    small_blocks, large_blocks = -(-(total - large) // BLOCK_ROWS), -(-large // BLOCK_ROWS)
     number = F.xxhash64("id", "v")
-    rows = (usable.withColumn("block", F.pmod(number, F.lit(blocks)))
-            .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))))
-    asked = (usable.where("asks").withColumn("part", F.pmod(number, F.lit(groups)).cast("int"))
-             .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))))
-
-    def search(own: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(own) and len(asking):
-            ids, block = own["id"].to_numpy("int64"), BitSlicedBlock(as_matrix(own["v"], width))
-            for query_id, query in zip(asking["id"], as_matrix(asking["v"], width)):
-                found += [(query_id, ids[row], score) for row, score in block.top(query, k, ids, query_id)]
-        return pd.DataFrame(found, columns=["query_id", "id", "score"]).astype("int64")
+    rows = usable.select("id", "v", F.lit(False).alias("asks"), F.when(
+        F.col("large"), small_blocks + F.pmod(number, F.lit(max(1, large_blocks))))
+        .otherwise(F.pmod(number, F.lit(max(1, small_blocks)))).alias("block"))
+    asked = usable.where("asks").select("id", "v", "asks", F.explode(
+        F.sequence(F.lit(0).cast("long"), F.lit(max(1, small_blocks + large_blocks) - 1).cast("long"))).alias("block"))
+
+    def search(batches):
+        block, held, index, ids = None, [], None, None
+        for batch in batches:
+            for (at, asks), part in batch.groupby(["block", "asks"]):
+                if at != block:
+                    block, held, index = at, [], None
+                if not asks:
+                    held.append((part["id"].to_numpy("int64"), as_matrix(part["v"], width)))
+                elif held:
+                    if index is None:
+                        ids, index = np.concatenate([i for i, _ in held]), BitSlicedBlock(np.concatenate([m for _, m in held]))
+                    found = [(query_id, ids[row], Decimal(score)) for query_id, query in
+                             zip(part["id"], as_matrix(part["v"], width)) for row, score in index.top(query, k, ids, query_id)]
+                    yield pd.DataFrame(found, columns=["query_id", "id", "score"])
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return (rows.groupBy("block", "part").cogroup(asked.groupBy("block", "part"))
-            .applyInPandas(search, "query_id long, id long, score long")
+    return (rows.unionByName(asked).repartition("block").sortWithinPartitions("block", "asks")
+            .mapInPandas(search, "query_id long, id long, score decimal(38,0)")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("query_id", "rank", F.col("id").alias(id_col), "score"))
+            .select("query_id", "rank", F.col("id").alias(id_col), F.col("score").try_cast("long").alias("score")))
 
 
 def similar_vectors(spark: SparkSession, root: str) -> DataFrame:

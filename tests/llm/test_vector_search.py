@@ -3,6 +3,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from taxroll.llm import vector_search
 from taxroll.llm.vector_search import BitSlicedBlock, similar_vectors, top_matches
 
 
@@ -30,6 +31,15 @@ def test_odd_vectors(spark):
     assert top_matches(vectors.limit(0), F.lit(True), 3).collect() == []
 
 
+def test_large_components_take_part(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 3)
+    rows = [(i, [float(x), float(y)]) for i, (x, y) in enumerate(
+        [(1, 2), (300_000, -1), (-4e9, 0.5), (2, 2), (0.001, -0.001), (262_144, 3), (1e6, 1e6), (-7, 1), (3, 0), (1, 2)])]
+    found = top_matches(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.lit(True), 4).collect()
+    want = best_by_brute_force(rows, lambda q: True, 4)
+    assert {tuple(r) for r in found} == {(q, r, i, s if abs(s) < 1 << 63 else None) for q, r, i, s in want}
+
+
 def test_scores_read_back_from_the_slices():
     rng = np.random.default_rng(3)
     matrix, query = rng.integers(-3000, 200, (130, 9)), rng.integers(-500, 900, 9)
