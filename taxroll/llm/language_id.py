@@ -5,14 +5,16 @@ training texts.  A byte's probability comes from the longest context seen before
 never followed that context, an escape probability leads on to the next shorter one.  The bits a
 language needs for a whole text are summed, and the language with the shortest code wins.
 
-The counts are frozen after training, so each byte's cost depends on the few bytes before it
-alone.  All costs are therefore worked out once, into one table with a row for each sequence of
-bytes and a column for each language, and scoring adds up the rows that a text points to.
+The counts are frozen after training, so a byte's cost depends on the few bytes before it alone.
+A language's tree is a sorted table for each depth; a batch of texts looks up each of its different
+byte sequences once.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,46 +22,78 @@ from taxroll.llm.common import held_out, learnable, read_raw
 
 #: Training texts for each language at most, on average, chosen by a hash of their id.
 SAMPLE_PER_LANGUAGE = 4_000
-#: Bytes of context.
-ORDER = 2
-#: Symbols: A-Z count as a-z and all other ASCII as a space.  Of the bytes of other letters, the
-#: 64 that continue one keep their own symbols, and those that begin one share sixteen.
-SYMBOLS = 27 + 64 + 16
-SYMBOL_OF_BYTE = np.array([ord(chr(b).lower()) - 96 if chr(b).isalpha() else 0 for b in range(128)]
-                          + [27 + b % 64 for b in range(128, 192)]
-                          + [91 + b % 16 for b in range(192, 256)], np.int32)
+#: Bytes of context at most.
+ORDER = 4
+#: Sequences kept for each language, the most frequent ones; 12 bytes each are sent to all tasks.
+SEQUENCES = 150_000
+#: Texts are looked up together up to this many bytes.
+BATCH_BYTES = 1 << 20
 
 
 def sequences(text: str | None) -> np.ndarray:
-    """For each byte of a text, the number of the sequence that it ends, ``ORDER + 1`` long.
+    """For each byte of a text, the number of the sequence that it ends, ``ORDER + 1`` bytes long.
 
-    Runs of symbols that count as a space are one space; the text stands between two spaces.
+    Spaces stand before the text.
     """
-    symbols = np.concatenate(([0], SYMBOL_OF_BYTE[np.frombuffer((text or "").encode(), np.uint8)], [0]))
-    symbols = symbols[np.append(True, (symbols[1:] != 0) | (symbols[:-1] != 0))]
-    numbers = np.zeros(max(0, len(symbols) - ORDER), np.int64)
+    data = np.frombuffer(b" " * ORDER + (text or "").encode(), np.uint8).astype(np.int64)
+    numbers = np.zeros(len(data) - ORDER, np.int64)
     for i in range(ORDER + 1):
-        numbers = numbers * SYMBOLS + symbols[i:len(symbols) - ORDER + i]
+        numbers = numbers << 8 | data[i:len(data) - ORDER + i]
     return numbers
 
 
-def code_lengths(counts: np.ndarray) -> np.ndarray:
-    """Bits for each sequence's last symbol, from the counts of all sequences of one language."""
-    cost = np.full(SYMBOLS, np.log2(SYMBOLS), np.float32)
-    for order in range(ORDER + 1):
-        seen = counts.reshape(-1, *[SYMBOLS] * (order + 1)).sum(axis=0).reshape(-1, SYMBOLS)
-        total, kinds = seen.sum(axis=1, keepdims=True), (seen > 0).sum(axis=1, keepdims=True)
-        shorter = np.tile(cost.reshape(-1, SYMBOLS), (len(seen) * SYMBOLS // cost.size, 1))
-        with np.errstate(divide="ignore", invalid="ignore"):
-            cost = np.where(total == 0, shorter,
-                            np.where(seen > 0, np.log2((total + kinds) / seen),
-                                     np.log2((total + kinds) / kinds) + shorter)).astype(np.float32)
-    return cost.ravel()
+def endings(numbers: np.ndarray, length: int) -> np.ndarray:
+    """The last ``length`` bytes of each sequence."""
+    return numbers & (1 << 8 * length) - 1
+
+
+def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``wanted`` are among the sorted ``keys``, and the values of those."""
+    if not len(keys):
+        return np.zeros(len(wanted), bool), np.zeros(0)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    found = keys[at] == wanted
+    return found, values[at[found]]
+
+
+@dataclass(frozen=True)
+class ContextTree:
+    """Bits for each byte after each context, and for escaping from it, by length of the context."""
+
+    seen: list[tuple[np.ndarray, np.ndarray]]
+    escapes: list[tuple[np.ndarray, np.ndarray]]
+
+    @classmethod
+    def of_counts(cls, lengths: np.ndarray, numbers: np.ndarray, counts: np.ndarray) -> "ContextTree":
+        """The tree of one language from how often each sequence of each length occurred."""
+        seen, escapes = [], []
+        for order in range(ORDER + 1):
+            own = lengths == order + 1
+            keys, n = numbers[own], counts[own]
+            keys, n = keys[np.argsort(keys)], n[np.argsort(keys)]
+            contexts, of, kinds = np.unique(keys >> 8, return_inverse=True, return_counts=True)
+            total = np.bincount(of, n, len(contexts)) + kinds
+            seen.append((keys, np.log2(total[of] / n).astype(np.float32)))
+            escapes.append((contexts, np.log2(total / kinds).astype(np.float32)))
+        return cls(seen, escapes)
+
+    def bits(self, numbers: np.ndarray) -> np.ndarray:
+        """The cost of the last byte of each full sequence."""
+        bits, left = np.zeros(len(numbers)), np.arange(len(numbers))
+        for order in range(ORDER, -1, -1):
+            wanted = endings(numbers[left], order + 1)
+            found, cost = look_up(*self.seen[order], wanted)
+            bits[left[found]] += cost
+            left, wanted = left[~found], wanted[~found]
+            escaped, cost = look_up(*self.escapes[order], wanted >> 8)
+            bits[left[escaped]] += cost
+        bits[left] += 8
+        return bits
 
 
 def train_language_model(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE
-                         ) -> tuple[list[str], np.ndarray]:
-    """Languages and their costs, from a sample of ``docs`` outside the held-out quarter.
+                         ) -> tuple[list[str], list[ContextTree]]:
+    """Languages and their trees, from a sample of ``docs`` outside the held-out quarter.
 
     The sample takes each language's texts with the same chance, so that about ``per_language``
     of them are used, or all where there are fewer.
@@ -67,49 +101,63 @@ def train_language_model(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAG
     labelled = docs.where(learnable(F.col("doc_id")) & F.col("lang").isNotNull())
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        return [], np.zeros((SYMBOLS ** (ORDER + 1), 0), np.float32)
+        return [], []
     chance = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, per_language / n)))
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < chance[F.col("lang")] * 1_000_000)
 
     def count(batches):
-        found: dict[str, np.ndarray] = {}
         for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
-                if lang not in found:
-                    found[lang] = np.zeros(SYMBOLS ** (ORDER + 1), np.int32)
-                np.add.at(found[lang], sequences(text), 1)
-        for lang, counts in found.items():
-            some = np.flatnonzero(counts)
-            yield pd.DataFrame({"lang": lang, "sequence": some, "n": counts[some]})
-
-    rows = (chosen.select("lang", "text").mapInPandas(count, "lang string, sequence int, n long")
-            .groupBy("lang", "sequence").agg(F.sum("n").alias("n")).toPandas())
-    languages, costs = sorted(sizes), []
+            for lang, texts in batch.groupby("lang")["text"]:
+                numbers, n = np.unique(np.concatenate([sequences(t) for t in texts]), return_counts=True)
+                for length in range(1, ORDER + 2):
+                    some, of = np.unique(endings(numbers, length), return_inverse=True)
+                    yield pd.DataFrame({"lang": lang, "length": length, "sequence": some,
+                                        "n": np.bincount(of, n, len(some)).astype(np.int64)})
+
+    often = Window.partitionBy("lang").orderBy(F.desc("n"), "length", "sequence")
+    rows = (chosen.select("lang", "text").mapInPandas(count, "lang string, length int, sequence long, n long")
+            .groupBy("lang", "length", "sequence").agg(F.sum("n").alias("n"))
+            .withColumn("rank", F.row_number().over(often)).where(F.col("rank") <= SEQUENCES).toPandas())
+    languages, trees = sorted(sizes), []
     for lang in languages:
         own = rows[rows["lang"] == lang]
-        costs.append(code_lengths(np.bincount(own["sequence"].astype(int), own["n"].astype(float),
-                                              SYMBOLS ** (ORDER + 1))))
-    return languages, np.stack(costs, axis=1)
+        trees.append(ContextTree.of_counts(*(own[c].to_numpy("int64") for c in ("length", "sequence", "n"))))
+    return languages, trees
 
 
-def predicted_language(text: Column, languages: list[str], costs: np.ndarray) -> Column:
+def predicted_language(text: Column, languages: list[str], trees: list[ContextTree]) -> Column:
     """``struct(lang_pred, score)``: the language with the shortest code and its probability.
 
     A text without a letter, NULL included, is ``und`` with score 0.  Of languages with equal
     codes the first in alphabetical order wins.
     """
     spark = SparkSession.active()
-    shared = spark.sparkContext.broadcast(costs)  # its size depends on the languages' number alone
+    shared = spark.sparkContext.broadcast(trees)  # their size depends on the languages' number alone
 
     @F.pandas_udf(T.StructType([T.StructField("lang_pred", T.StringType()),
                                 T.StructField("score", T.DoubleType())]))
     def predict(texts: pd.Series) -> pd.DataFrame:
-        table, found = shared.value, []
-        for text in texts:
-            bits = np.zeros(len(languages))
+        lengths, found = np.zeros((len(texts), len(languages))), []
+        rows, held, size = [], [], 0
+
+        def settle():
+            different, of = np.unique(np.concatenate(held), return_inverse=True)
+            owner = np.repeat(rows, [len(h) for h in held])
+            for number, tree in enumerate(shared.value):
+                lengths[:, number] += np.bincount(owner, tree.bits(different)[of], len(texts))
+
+        for row, text in enumerate(texts):
             numbers = sequences(text)
-            for at in range(0, len(numbers), 1 << 16):
-                bits += table[numbers[at:at + (1 << 16)]].sum(axis=0, dtype=np.float64)
+            for at in range(0, len(numbers), BATCH_BYTES):
+                rows.append(row)
+                held.append(numbers[at:at + BATCH_BYTES])
+                size += len(held[-1])
+                if size >= BATCH_BYTES:
+                    settle()
+                    rows, held, size = [], [], 0
+        if held:
+            settle()
+        for bits in lengths:
             best = int(bits.argmin())
             found.append((languages[best], 1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum()))
         return pd.DataFrame(found, columns=["lang_pred", "score"])

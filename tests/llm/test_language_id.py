@@ -1,25 +1,62 @@
+import math
+from collections import Counter
+from random import Random
+from zlib import crc32
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from taxroll.llm.common import read_raw
-from taxroll.llm.language_id import (ORDER, SYMBOLS, code_lengths, document_languages, predicted_language, sequences,
-                                     train_language_model)
-
-
-def test_costs_follow_the_escape_rule():
-    counts = np.bincount(sequences("abab abac"), minlength=SYMBOLS ** (ORDER + 1))
-    cost = code_lengths(counts).reshape([SYMBOLS] * (ORDER + 1))
-    a, b, c, d = 1, 2, 3, 4
-    after_ab = counts.reshape([SYMBOLS] * 3)[a, b]
-    assert after_ab[a] == 2 and after_ab.sum() == 3 and (after_ab > 0).sum() == 2
-    assert np.isclose(cost[a, b, a], np.log2(5 / 2))
-    after_b = counts.reshape([SYMBOLS] * 3)[:, b].sum(axis=0)
-    assert after_b[c] == 0  # two escapes, then the share of c among all symbols
-    everything = counts.reshape(-1, SYMBOLS).sum(axis=0)
-    kinds = (after_b > 0).sum()
-    assert np.isclose(cost[a, b, c], np.log2(5 / 2) + np.log2((after_b.sum() + kinds) / kinds)
-                      + np.log2((everything.sum() + (everything > 0).sum()) / everything[c]))
-    assert np.isclose(cost[d, d, a], np.log2((everything.sum() + (everything > 0).sum()) / everything[a]))
+from taxroll.llm.language_id import ORDER, document_languages, predicted_language, sequences, train_language_model
+
+
+def plain_code_length(training, text):
+    """Bits of a text byte by byte, with the tree as dictionaries."""
+    tree = {}
+    for t in training:
+        data = b" " * ORDER + t.encode()
+        for at in range(ORDER, len(data)):
+            for order in range(ORDER + 1):
+                tree.setdefault(data[at - order:at], Counter())[data[at]] += 1
+    bits, data = 0.0, b" " * ORDER + text.encode()
+    for at in range(ORDER, len(data)):
+        for order in range(ORDER, -1, -1):
+            after = tree.get(data[at - order:at])
+            if after and data[at] in after:
+                bits += math.log2((after.total() + len(after)) / after[data[at]])
+                break
+            if after:
+                bits += math.log2((after.total() + len(after)) / len(after))
+        else:
+            bits += 8
+    return bits
+
+
+def test_code_lengths_of_whole_texts_match_a_plain_version(spark):
+    training = {"de": ["der die und schön", "die Katze", None], "en": ["the and of thing", "The cat, 12"]}
+    rows = [(i, t, lang) for i, (lang, t) in enumerate((lang, t) for lang, ts in training.items() for t in ts * 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    used = {lang: [t or "" for i, t, of in rows if of == lang and crc32(str(i).encode()) % 4 != 2] for lang in training}
+    languages, trees = train_language_model(docs)
+    for text in ("the cat und der", "schön", "日本 x", "The cat, 12 " * 50, ""):
+        for lang, tree in zip(languages, trees):
+            assert np.isclose(tree.bits(sequences(text)).sum(), plain_code_length(used[lang], text), rtol=1e-5)
+
+
+def test_languages_of_one_three_byte_script_are_told_apart(spark):
+    """Made-up texts: both languages use the same letters, in other orders."""
+    letters = [chr(c) for c in range(0x915, 0x92D)]
+    random = Random(5)
+    words = {lang: ["".join(random.choices(letters, k=4)) for _ in range(60)] for lang in ("hi", "mr")}
+
+    def text(lang, n):
+        return " ".join(random.choices(words[lang], k=n))
+
+    docs = spark.createDataFrame([(i, text(lang, 60), lang) for i, lang in enumerate(["hi", "mr"] * 60)],
+                                 "doc_id long, text string, lang string")
+    asked = spark.createDataFrame([(text(lang, 5), lang) for lang in ("hi", "mr") for _ in range(50)], "text string, lang string")
+    found = asked.select("lang", predicted_language(F.col("text"), *train_language_model(docs)).alias("p")).collect()
+    assert all(r.lang == r.p.lang_pred for r in found)
 
 
 def test_held_out_accuracy(spark, root):
