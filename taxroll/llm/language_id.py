@@ -25,7 +25,7 @@ SAMPLE_PER_LANGUAGE = 4_000
 #: Bytes of context at most.
 ORDER = 4
 #: Sequences kept for each language, the most frequent ones; 12 bytes each are sent to all tasks.
-SEQUENCES = 150_000
+SEQUENCES = 100_000
 #: Texts are looked up together up to this many bytes.
 BATCH_BYTES = 1 << 20
 
@@ -117,7 +117,8 @@ def train_language_model(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAG
     often = Window.partitionBy("lang").orderBy(F.desc("n"), "length", "sequence")
     rows = (chosen.select("lang", "text").mapInPandas(count, "lang string, length int, sequence long, n long")
             .groupBy("lang", "length", "sequence").agg(F.sum("n").alias("n"))
-            .withColumn("rank", F.row_number().over(often)).where(F.col("rank") <= SEQUENCES).toPandas())
+            .withColumn("rank", F.row_number().over(often)).where(F.col("rank") <= SEQUENCES).drop("rank")
+            .toArrow().to_pandas())
     languages, trees = sorted(sizes), []
     for lang in languages:
         own = rows[rows["lang"] == lang]
