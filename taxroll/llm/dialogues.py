@@ -35,7 +35,8 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
 
     Turns are ordered by ``turn`` (NULL last), then role and text; repeated rows are repeated turns.
     A NULL text is an empty turn, and rows without a ``conv_id`` form one conversation.  Marks inside a
-    text are broken up, so that a text cannot pretend to be a turn.  A conversation of system
+    text or a speaker's name are broken up, and line breaks in a name become spaces, so that neither can
+    pretend to be a turn; ``assistant`` and ``name`` keep the name as it is.  A conversation of system
     messages only has no participants and no rows.  Other columns play no part.
     """
     said = turns.select("conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("speaker"),
@@ -44,8 +45,9 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
              .select(F.col("conv_id").alias("of"), F.col("speaker").alias("assistant")).distinct())
     role = (F.when(F.col("speaker") == "system", "system")
             .when(F.col("speaker") == F.col("assistant"), "assistant").otherwise("user"))
+    shown = F.regexp_replace(F.regexp_replace("speaker", r"[\r\n]+", " "), r"\|(?=>)|(?<=<)\|", " | ")
     head = F.concat(F.lit("<|"), F.col("role"),
-                    F.when(F.col("role") == "user", F.concat(F.lit(" "), F.col("speaker"))).otherwise(""),
+                    F.when(F.col("role") == "user", F.concat(F.lit(" "), shown)).otherwise(""),
                     F.lit("|>\n"))
     rendered = (said.join(views, F.col("conv_id").eqNullSafe(F.col("of"))).drop("of")
                 .withColumn("role", role)
