@@ -54,8 +54,10 @@ FORMAT_RULES = (
 )
 RULES = BASE_RULES + FORMAT_RULES
 
-SPAN = "struct<start:int,end:int,place:int,kind:string>"
+SPAN = "struct<start:int,place:int,end:int,kind:string>"
 GAP = "\0"
+#: Matches handled together.  Each step copies what its block has so far, never the whole result.
+BLOCK = 256
 
 
 def fixed_texts(parsed) -> set[str]:
@@ -105,6 +107,14 @@ def candidates(docs: DataFrame, id_col: str, text_col: str, rules) -> DataFrame:
                   .where(F.size("kinds") > 0), "secret-candidates")
 
 
+def in_blocks(items: Column) -> Column:
+    """An array, cut into arrays of at most ``BLOCK`` items."""
+    cut = F.transform(F.array(items), lambda whole: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(BLOCK)),
+        lambda at: F.slice(whole, at, BLOCK)))
+    return cut[0]
+
+
 def spans_of(text: Column, rule: Rule, place: int) -> Column:
     """Spans of one rule's matches, from left to right, without overlap.
 
@@ -120,21 +130,27 @@ def spans_of(text: Column, rule: Rule, place: int) -> Column:
     def add(state, part):
         start = state["at"] + F.length(part["before"])
         end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(place).alias("place"),
+        span = F.struct(start.alias("start"), F.lit(place).alias("place"), end.alias("end"),
                         F.lit(rule.kind).alias("kind"))
         return F.struct(end.alias("at"),
                         F.when(F.length(part["value"]) >= rule.least,
                                F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
     none = F.array().cast(f"array<{SPAN}>")
+
+    def add_block(state, block):
+        return F.aggregate(block, F.struct(state["at"].alias("at"), none.alias("spans")), add, lambda own: F.struct(
+            own["at"].alias("at"), F.concat(state["blocks"], F.array(own["spans"])).alias("blocks")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{SPAN}>>").alias("blocks"))
     return F.when(F.regexp_like(text, F.lit(pattern)),
-                  F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add,
-                              lambda state: state["spans"])).otherwise(none)
+                  F.aggregate(in_blocks(parts), start, add_block, lambda state: F.flatten(state["blocks"]))
+                  ).otherwise(none)
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", name: str = "secrets",
                  rules=RULES) -> DataFrame:
-    """``docs`` with an array column ``name`` of spans ``(start, end, place, kind)``.
+    """``docs`` with an array column ``name`` of spans ``(start, place, end, kind)``.
 
     Places are in characters, the end exclusive; spans are in order of start and then of the rules
     (``place`` is the rule's number).  Matches of one rule do not overlap, those of different rules
@@ -147,10 +163,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     spans = [F.when(F.coalesce(F.array_contains(kinds, rule.kind), F.lit(False)), spans_of(text, rule, place))
              .otherwise(none) if trigram_query(rule.pattern) else spans_of(text, rule, place)
              for place, rule in enumerate(rules)]
-    order = F.array_sort(F.concat(*spans), lambda a, b: F.when(
-        (a["start"] < b["start"]) | ((a["start"] == b["start"]) & (a["place"] < b["place"])), -1).otherwise(1))
     return (docs.join(found, F.col(id_col).eqNullSafe(F.col(of)), "left")
-            .select(*docs.columns, order.alias(name)))
+            .select(*docs.columns, F.array_sort(F.concat(*spans)).alias(name)))
 
 
 def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -158,15 +172,26 @@ def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """``docs`` with ``mark`` in place of each secret, and ``n_chars``, if there, counted anew."""
     name = unused_name(docs, "secret_spans")
 
-    def cut(state, span):
-        kept = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.concat(state["text"], kept, F.when(span["end"] > state["at"], F.when(
-                            span["start"] >= state["at"], mark).otherwise("")).otherwise("")).alias("text"))
-
     text = F.col(text_col)
-    redacted = F.aggregate(name, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut,
-                           lambda state: F.concat(state["text"], F.substr(text, state["at"] + 1)))
+
+    def cut(state, span):
+        kept = F.substr(state["passage"], state["at"] - state["base"] + 1,
+                        F.greatest(span["start"] - state["at"], F.lit(0)))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["base"].alias("base"),
+                        state["passage"].alias("passage"),
+                        F.concat(state["text"], kept, F.when((span["end"] > state["at"])
+                                                             & (span["start"] >= state["at"]), mark).otherwise(""))
+                        .alias("text"))
+
+    def cut_block(state, block):
+        passage = F.substr(text, state["at"] + 1, F.greatest(block[F.size(block) - 1]["start"] - state["at"], F.lit(0)))
+        return F.aggregate(block, F.struct(state["at"].alias("at"), state["at"].alias("base"), passage.alias("passage"),
+                                           F.lit("").alias("text")), cut, lambda own: F.struct(
+            own["at"].alias("at"), F.concat(state["texts"], F.array(own["text"])).alias("texts")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("texts"))
+    redacted = F.aggregate(in_blocks(F.col(name)), start, cut_block, lambda state: F.concat(
+        F.array_join(state["texts"], ""), F.substr(text, state["at"] + 1)))
     clean = (find_secrets(docs, id_col, text_col, name)
              .withColumn(text_col, F.when(F.size(name) > 0, redacted).otherwise(text)).drop(name))
     return clean.withColumn("n_chars", F.length(text_col).cast("long")) if "n_chars" in docs.columns else clean

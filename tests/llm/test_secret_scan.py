@@ -52,6 +52,16 @@ def test_redaction(spark):
         ("é [REDACTED], [REDACTED].", 25), ("clean", 5), (None, None)}
 
 
+def test_texts_with_thousands_of_secrets(spark):
+    # Made-up hashes, some inside a password, so that spans of two rules overlap throughout the text.
+    parts = [("password=x" if i % 3 == 0 else "é ") + f"{i:032x}" + ", " for i in range(3000)]
+    docs = spark.createDataFrame([(1, "".join(parts) + "end")], "doc_id long, text string")
+    spans = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    assert find_secrets(docs).select(spans).first()[0] == spans_by_plain_search("".join(parts) + "end")
+    assert redact_secrets(docs).first().text == "".join(
+        "[REDACTED], " if i % 3 == 0 else "é [REDACTED], " for i in range(3000)) + "end"
+
+
 def test_redaction_leaves_nothing_of_a_private_key(spark):
     # Made up for the test: no real key has these characters.
     lines = ["MIIEvQ" + "Zk7+" * 14 + "/9", *["Zk7/" * 16] * 500, "Zk7Zk7=="]
