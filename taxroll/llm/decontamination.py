@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from taxroll.llm.common import read_raw, unused_name
+from taxroll.llm.common import read_raw, stored, unused_name
 
 WINDOW_WORDS = 10
-#: Benchmark text that is sent to all tasks at most.
-BROADCAST_CHARS = 50_000_000
+#: Benchmark text that is sent to all tasks at most.  The set takes some 50 bytes a character in each worker.
+BROADCAST_CHARS = 4_000_000
 
 #: ASCII letters, small, and digits stay, as do all other alphabets; the rest of ASCII separates words.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32
@@ -75,38 +75,49 @@ def hit_column(text: Column, windows: WindowSet) -> Column:
 def hits_by_join(docs: DataFrame, items: DataFrame, text_col: str, name: str, size: int) -> DataFrame:
     """``docs`` with the same column as :func:`hit_column`, for a benchmark of any size.
 
-    Windows of both sides meet in a join on their words.  ``items`` has ``item`` and ``text``.
+    Windows of both sides, of the lengths that the items have, meet in a join on their hashes; the
+    words at each place found are then compared themselves.  ``items`` has ``item`` and ``text``.
     """
     def words(text):
         upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
         return F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), upper, upper.lower()),
                                     F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), F.lit(0))
 
-    def windows(length):
-        return F.transform(F.sequence(F.lit(0), F.size("words") - length),
-                           lambda at: F.array_join(F.slice("words", at + 1, length), " "))
+    def window(at, length):
+        return F.array_join(F.slice("words", at + 1, length), " ")
+
+    def places(length):
+        return F.sequence(F.lit(0), F.size("words") - length)
 
     length = F.least(F.lit(size), F.size("words"))
     wanted = (items.select("item", words(F.col("text")).alias("words")).where(F.size("words") > 0)
-              .select("item", length.alias("length"), F.explode(windows(length)).alias("window"))
-              .distinct())
-    texts = docs.select(F.col(text_col).alias("text"), F.sha2(text_col, 256).alias("of")).distinct()
-    lengths = F.array(*(F.lit(n) for n in range(1, size + 1)))
-    placed = (texts.select("of", words(F.col("text")).alias("words"))
-              .select("of", "words", F.explode(F.filter(lengths, lambda n: n <= F.size("words"))).alias("length"))
-              .select("of", "length", F.posexplode(windows(F.col("length"))).alias("at", "window")))
+              .select("item", length.alias("length"), F.explode(F.transform(
+                  places(length), lambda at: window(at, length))).alias("window"))
+              .distinct().withColumn("hash", F.xxhash64("window")))
+    wanted = stored(wanted, "benchmark-windows")
+    lengths = F.array(*(F.lit(r.length) for r in wanted.select("length").distinct().collect())).cast("array<int>")
+    texts = stored(docs.select(F.col(text_col).alias("text"), F.sha2(text_col, 256).alias("of")).distinct()
+                   .select("of", words(F.col("text")).alias("words")), "text-words")
+    placed = (texts.select("of", "words", F.explode(F.filter(lengths, lambda n: n <= F.size("words"))).alias("length"))
+              .select("of", "length", F.posexplode(F.transform(
+                  places(F.col("length")), lambda at: F.xxhash64(window(at, F.col("length"))))).alias("at", "hash")))
+    met = placed.join(wanted.select("length", "hash").distinct(), ["length", "hash"], "left_semi")
+    hits = (met.groupBy("of").agg(F.collect_list(F.struct("at", "length")).alias("places")).join(texts, "of")
+            .select("of", F.explode(F.transform("places", lambda p: F.struct(
+                p["at"].alias("at"), p["length"].alias("length"), window(p["at"], p["length"]).alias("window")))).alias("p"))
+            .select("of", "p.*"))
     key, found_items, n_hit = (unused_name(docs, n) for n in ("text_hash", "found_items", "found_words"))
-    found = (placed.join(wanted, ["length", "window"])
+    found = (hits.join(wanted.drop("hash"), ["length", "window"])
              .groupBy("of").agg(F.collect_set("item").alias("items"),
                                 F.collect_set(F.struct("at", "length")).alias("places"))
              .select(F.col("of").alias(key), F.array_sort("items").alias(found_items),
                      F.size(F.array_distinct(F.flatten(F.transform(
                          "places", lambda p: F.sequence(p["at"], p["at"] + p["length"] - 1))))).alias(n_hit)))
-    hits = F.struct(F.size(words(F.col(text_col))).cast("long").alias("n_words"),
+    result = F.struct(F.size(words(F.col(text_col))).cast("long").alias("n_words"),
                     F.coalesce(n_hit, F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce(found_items, F.array().cast("array<string>")).alias("items"))
     return (docs.join(found, F.sha2(text_col, 256) == F.col(key), "left")
-            .select(*docs.columns, hits.alias(name)))
+            .select(*docs.columns, result.alias(name)))
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", name: str = "hits",
