@@ -18,9 +18,10 @@ from taxroll.functions import cleaning as fx
 from taxroll.operators.quantiles import with_percentiles
 from taxroll.plans import sqlparts as sq
 from taxroll.plans.core import CoreTables, clean_account_info, clean_account_values
-from taxroll.plans.notices import loaded_notices
+from taxroll.plans.notices import loaded_notices, notice_typed_column, type_notices
 from taxroll.plans.protests import final_value, loaded_protests, reduction
 from taxroll.sources.tables import read_raw
+from taxroll.store import stored_table
 
 A, Y = specs.ACCOUNT, specs.YEAR
 
@@ -154,10 +155,9 @@ def notice_years(spark: SparkSession, root: str) -> DataFrame:
     Deduplication never removes a year, so the years come from a one-column
     scan of the raw notices rather than from the deduplicated table.
     """
-    from taxroll.plans.notices import notice_typed_column
-
-    return (read_raw(spark, root, "appraisal_notices")
-            .select(notice_typed_column(Y).alias(Y)).where(F.col(Y).isNotNull()).distinct())
+    years = (stored_table(spark, root, "appraisal_notices", type_notices)
+             or read_raw(spark, root, "appraisal_notices").select(notice_typed_column(Y).alias(Y)))
+    return years.select(Y).where(F.col(Y).isNotNull()).distinct()
 
 
 def reconcile_notices(spark: SparkSession, root: str) -> DataFrame:
@@ -165,7 +165,7 @@ def reconcile_notices(spark: SparkSession, root: str) -> DataFrame:
     notices = (loaded_notices(spark, root).groupBy(A, Y)
                .agg(F.sum("tot_val").cast("decimal(25,2)").alias("notice_val"))
                .withColumn("_n", F.lit(True)))
-    rollv = (clean_account_values(spark, root).join(F.broadcast(notice_years(spark, root)),
+    rollv = (clean_account_values(spark, root).join(notice_years(spark, root),
                                                     [Y], "left_semi")
              .select(A, Y, F.col("tot_val").alias("roll_val")).withColumn("_r", F.lit(True)))
     j = notices.join(rollv, [A, Y], "full_outer")
@@ -372,14 +372,14 @@ def bpp_accounts_without_notice(spark: SparkSession, root: str) -> DataFrame:
     """Business personal property accounts with no business personal property notice that year."""
     info = (clean_account_info(spark, root)
             .where(F.upper(F.trim("division_cd")) == "BPP")
-            .join(F.broadcast(notice_years(spark, root)), [Y], "left_semi"))
+            .join(notice_years(spark, root), [Y], "left_semi"))
     bpp = loaded_notices(spark, root).where(F.col("property_type") == "BPP").select(A, Y)
     return info.join(bpp, [A, Y], "left_anti").select(A, Y, "owner_name1")
 
 
 def exemption_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """The roll's county homestead exemption against the amount printed on notices."""
-    years = F.broadcast(notice_years(spark, root))
+    years = notice_years(spark, root)
     rollx = (CoreTables(spark, root).kept("acct_exempt_value")
              .where(F.col("exemption_cd") == "HS").join(years, [Y], "left_semi")
              .select(A, Y, F.col("cnty_appld_val").alias("roll_hs"), F.lit(True).alias("_r")))

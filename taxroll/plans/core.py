@@ -19,7 +19,7 @@ from taxroll.operators.dedup import keep_least_per_key
 from taxroll.plans import sqlparts as sq
 from taxroll.session import run_dir, shared_dir
 from taxroll.sources.tables import read_raw
-from taxroll.store import TableStore, run_concurrently
+from taxroll.store import TableStore, run_concurrently, stored_table
 
 A, Y = specs.ACCOUNT, specs.YEAR
 
@@ -53,20 +53,21 @@ def dedup_core(raw: DataFrame, spec: specs.TableSpec) -> DataFrame:
     return type_core(keep_least_per_key(raw, core_key_columns(spec), raw_cols), spec)
 
 
-
-
 def clean_account_info(spark: SparkSession, root: str) -> DataFrame:
     """Owner and address rows, typed, one per (account_num, appraisal_yr).
 
     The least raw row of a repeated key wins; text keeps case, spaces and
     accents except the load's width cuts.
     """
-    return dedup_core(read_raw(spark, root, "account_info"), specs.ACCOUNT_INFO)
+    return CoreTables(spark, root).deduped("account_info")
 
 
 def clean_account_values(spark: SparkSession, root: str) -> DataFrame:
     """Account values, typed, one per (account_num, appraisal_yr) present in account_info."""
-    values = dedup_core(read_raw(spark, root, "account_apprl_year"), specs.ACCOUNT_APPRL_YEAR)
+    core = CoreTables(spark, root)
+    if stored := core.stored("account_apprl_year"):
+        return stored
+    values = core.deduped("account_apprl_year")
     accounts = read_raw(spark, root, "account_info").select(A, fx.lenient_int(Y).alias(Y))
     return values.join(accounts, [A, Y], "left_semi")
 
@@ -95,6 +96,9 @@ def drop_null_keys(df: DataFrame, spec: specs.TableSpec) -> DataFrame:
 class CoreTables:
     """The nine core tables as the load keeps them, built lazily from raw exports.
 
+    Where ``root`` is the folder of a load instead, its tables are read as they are, and nothing is
+    deduplicated or checked again.
+
     ``deduped(t)`` is typed with one row per key; ``kept(t)`` additionally has
     its parent among the kept rows of the parent table.  A table is only planned
     when a query asks for it.
@@ -109,16 +113,23 @@ class CoreTables:
     def raw(self, table: str) -> DataFrame:
         return read_raw(self.spark, self.root, table)
 
+    def stored(self, table: str) -> DataFrame | None:
+        """The loaded table; None where ``root`` holds its raw export."""
+        return stored_table(self.spark, self.root, table, lambda raw: type_core(raw, specs.CORE_TABLES[table]))
+
     def deduped(self, table: str) -> DataFrame:
         if table not in self._deduped:
-            self._deduped[table] = dedup_core(self.raw(table), specs.CORE_TABLES[table])
+            self._deduped[table] = self.stored(table) or dedup_core(self.raw(table), specs.CORE_TABLES[table])
         return self._deduped[table]
 
     def kept(self, table: str) -> DataFrame:
         if table not in self._kept:
             spec = specs.CORE_TABLES[table]
-            df = drop_null_keys(self.deduped(table), spec)
-            if spec.parent:
+            if stored := self.stored(table):  # parent keys first, as the join below leaves them
+                df = stored.select(*spec.parent_key, *(c for c in stored.columns if c not in spec.parent_key))
+            else:
+                df = drop_null_keys(self.deduped(table), spec)
+            if spec.parent and not stored:
                 df = df.join(self.keys(spec.parent).select(*spec.parent_key), list(spec.parent_key), "left_semi")
             self._kept[table] = df
         return self._kept[table]
@@ -181,6 +192,9 @@ class ExportCoreTables(CoreTables):
         self._kept = {}
         self._raw: dict[str, DataFrame] = {}
 
+    def stored(self, table: str) -> None:
+        return None
+
     def raw(self, table: str) -> DataFrame:
         from taxroll.functions.columns import align_schema
         from taxroll.sources.csv_exports import scan_yearly_exports

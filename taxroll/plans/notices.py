@@ -19,7 +19,7 @@ from taxroll.operators.dedup import keep_least_per_key
 from taxroll.plans import sqlparts as sq
 from taxroll.session import run_dir
 from taxroll.sources.tables import read_raw
-from taxroll.store import TableStore, run_concurrently
+from taxroll.store import TableStore, run_concurrently, stored_table
 
 log = logging.getLogger(__name__)
 
@@ -68,8 +68,11 @@ def dedup_notices(raw: DataFrame) -> DataFrame:
 
 
 def loaded_notices(spark: SparkSession, root: str) -> DataFrame:
-    """The notice table as the load stores it: typed, one row per year, account and type."""
-    return type_notices(dedup_notices(read_raw(spark, root, TABLE)))
+    """The notice table as the load stores it: typed, one row per year, account and type.
+
+    Read as it is where ``root`` is the folder of a load.
+    """
+    return stored_table(spark, root, TABLE, type_notices) or type_notices(dedup_notices(read_raw(spark, root, TABLE)))
 
 
 def load_notices(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:

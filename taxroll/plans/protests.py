@@ -20,6 +20,7 @@ from taxroll.operators.dedup import keep_least_per_key, top_duplicate_keys
 from taxroll.operators.quantiles import with_percentiles
 from taxroll.plans import sqlparts as sq
 from taxroll.sources.tables import read_raw
+from taxroll.store import stored_table
 
 log = logging.getLogger(__name__)
 
@@ -77,8 +78,11 @@ def dedup_protests(raw: DataFrame) -> DataFrame:
 
 
 def loaded_protests(spark: SparkSession, root: str) -> DataFrame:
-    """The protest table as the load stores it (typed, one row per key)."""
-    return type_protests(dedup_protests(read_raw(spark, root, TABLE)))
+    """The protest table as the load stores it: typed, one row per key.
+
+    Read as it is where ``root`` is the folder of a load.
+    """
+    return stored_table(spark, root, TABLE, type_protests) or type_protests(dedup_protests(read_raw(spark, root, TABLE)))
 
 
 def null_key_counts(raw: DataFrame) -> DataFrame:

@@ -10,12 +10,14 @@ rows in place.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxroll import specs
 from taxroll.session import path_exists
+from taxroll.sources.tables import table_path
 
 
 class TableStore:
@@ -82,6 +84,20 @@ class TableStore:
         self.empty_year(table, schema, year, year_column)
 
 
+def stored_table(spark: SparkSession, root: str, table: str,
+                 typed: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+    """The table as a load left it under ``root``; None where ``root`` has no such table, or its raw export.
+
+    ``typed`` is the load's own step from raw to stored columns, applied to no rows for their types.
+    """
+    store = TableStore(spark, root)
+    if not path_exists(spark, store.path(table)) or path_exists(spark, table_path(root, table)):
+        return None
+    raw = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in specs.RAW_COLUMNS[table]))
+    schema = typed(raw).schema
+    return store.read(table, schema).select(schema.names)
+
+
 def run_concurrently(tasks, max_workers: int = 8) -> list:
     """Run independent Spark actions from several threads so their jobs share the cluster.
 
