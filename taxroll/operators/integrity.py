@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from taxroll import specs
 from taxroll.functions.cleaning import lenient_int
+from taxroll.operators.joins import growing
 
 
 def relation_name(child: str, parent: str) -> str:
@@ -28,7 +29,7 @@ def with_int_year(raw: DataFrame, year_column: str = specs.YEAR) -> DataFrame:
 
 
 def parent_keys(parent: DataFrame, child: str) -> DataFrame:
-    return parent.select(*specs.CORE_TABLES[child].parent_key)
+    return growing(parent.select(*specs.CORE_TABLES[child].parent_key))
 
 
 def orphans(child_df: DataFrame, parent_df: DataFrame, child: str) -> DataFrame:

@@ -60,3 +60,11 @@ def test_dedup_survivor_ignores_partitioning(spark, rows, parts):
     for r in a:
         same = [x for x in rows if (x[0], x[1]) == (r.account_num, r.appraisal_yr)]
         assert r.v == min((x[2] for x in same), key=lambda v: (v is None, v or ""))
+
+
+def test_parents_of_a_growing_table_are_not_copied_to_every_executor(spark):
+    frames = core_frames(spark, [("1", "2024")], [("1", "2024", "1R"), ("2", "2024", "1R")], [("2", "2024", "1R")])
+    kept, rejected = ig.remove_orphans(frames)
+    for df in (kept["res_detail"], rejected["taxable_object"], ig.orphan_counts(frames)):
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
+    assert [r.account_num for r in rejected["taxable_object"].collect()] == ["2"]
