@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from taxroll import specs
 from taxroll.operators import integrity as ig
+from taxroll.operators.joins import growing
 from taxroll.plans import sqlparts as sq
 from taxroll.session import run_dir, shared_dir
 from taxroll.sources.tables import read_raw
@@ -212,7 +213,7 @@ def property_details(spark: SparkSession, root: str) -> DataFrame:
     """
     detail = read_raw(spark, root, "res_detail")
     bridge = read_raw(spark, root, "taxable_object")
-    return (detail.join(bridge, [A, Y, "tax_obj_id"], "left_semi")
+    return (detail.join(growing(bridge.select(A, Y, "tax_obj_id")), [A, Y, "tax_obj_id"], "left_semi")
             .select(A, Y, "tax_obj_id", "bldg_class_desc", "yr_built", "tot_living_area_sf",
                     "num_bedrooms"))
 
@@ -355,7 +356,7 @@ def reload_year(spark: SparkSession, store: TableStore, new_raw: dict[str, DataF
         spec = specs.CORE_TABLES[t]
         df = dedup_core(new_raw[t], spec).dropna(subset=list(spec.key))
         if spec.parent:
-            df = df.join(kept[spec.parent].select(*spec.parent_key), list(spec.parent_key),
+            df = df.join(growing(kept[spec.parent].select(*spec.parent_key)), list(spec.parent_key),
                          "left_semi")
         return df.checkpoint(eager=True)
 
