@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from taxroll import specs
 from taxroll.functions.cleaning import lenient_int
+from taxroll.operators.joins import growing
 from taxroll.plans.core import CoreTables, dedup_core, write_core_store
 from taxroll.plans.exemptions import load_exemption_tables, raw_exemptions
 from taxroll.plans.integrity import BatchRejected
@@ -42,7 +43,7 @@ def marked_delivery(delivery: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         whole = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in spec.key])
         if spec.parent:
             parents = marked[spec.parent].where("_kept").select(*spec.parent_key, F.lit(True).alias("_parent"))
-            rows = rows.join(parents, list(spec.parent_key), "left").select(*rows.columns, "_parent")
+            rows = rows.join(growing(parents), list(spec.parent_key), "left").select(*rows.columns, "_parent")
             whole = whole & F.col("_parent").isNotNull()
         return rows.withColumn("_kept", whole).drop("_parent").checkpoint()
 
@@ -59,7 +60,7 @@ def check_delivery(marked: Mapping[str, DataFrame], year: int) -> None:
         broken = kept.where(F.col(Y) != year).select(F.lit(f"{table}: other year").alias("fault"))
         if spec.parent:
             parents = marked[spec.parent].where("_kept").select(*spec.parent_key)
-            broken = broken.unionByName(kept.join(parents, list(spec.parent_key), "left_anti")
+            broken = broken.unionByName(kept.join(growing(parents), list(spec.parent_key), "left_anti")
                                         .select(F.lit(f"{table}: no parent in {spec.parent}").alias("fault")))
         checks.append(broken)
     faults = reduce(DataFrame.unionByName, checks).groupBy("fault").count().collect()
