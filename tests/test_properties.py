@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from taxroll import specs
+from taxroll.operators import dedup
 from taxroll.operators import integrity as ig
 from taxroll.operators.dedup import keep_least_per_key
 
@@ -62,6 +63,16 @@ def test_dedup_survivor_ignores_partitioning(spark, rows, parts):
         assert r.v == min((x[2] for x in same), key=lambda v: (v is None, v or ""))
 
 
+def test_dedup_ranks_rows_that_share_a_number_with_repeated_keys(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "SLOTS", 1)  # every key looks repeated
+    df = spark.createDataFrame([("a", "2"), ("a", "1"), ("b", "3"), (None, "5"), (None, "4")], "k string, v string")
+    kept = keep_least_per_key(df, ["k"])
+    assert sorted(kept.collect(), key=str) == sorted([("a", "1"), ("b", "3"), (None, "4")], key=str)
+    relations = [line for line in kept._jdf.queryExecution().executedPlan().toString().splitlines()
+                 if "BroadcastExchange" in line]
+    assert relations and all("bigint" in line for line in relations)  # numbers, not the keys themselves
+
+
 def test_parents_of_a_growing_table_are_not_copied_to_every_executor(spark):
     frames = core_frames(spark, [("1", "2024")], [("1", "2024", "1R"), ("2", "2024", "1R")], [("2", "2024", "1R")])
     kept, rejected = ig.remove_orphans(frames)
