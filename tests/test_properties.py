@@ -73,6 +73,14 @@ def test_dedup_ranks_rows_that_share_a_number_with_repeated_keys(spark, monkeypa
     assert relations and all("bigint" in line for line in relations)  # numbers, not the keys themselves
 
 
+def test_dedup_ranks_few_other_rows_beside_many_repeated_keys(spark, monkeypatch):
+    ranked, first = [], dedup.keep_first_per_key
+    monkeypatch.setattr(dedup, "keep_first_per_key", lambda df, *rest: ranked.append(df.count()) or first(df, *rest))
+    df = spark.range(400_000).selectExpr("if(id < 200000, id div 2, id) AS k", "id AS v")
+    assert keep_least_per_key(df, ["k"]).count() == 300_000
+    assert 200_000 <= ranked[0] < 210_000
+
+
 def test_parents_of_a_growing_table_are_not_copied_to_every_executor(spark):
     frames = core_frames(spark, [("1", "2024")], [("1", "2024", "1R"), ("2", "2024", "1R")], [("2", "2024", "1R")])
     kept, rejected = ig.remove_orphans(frames)
