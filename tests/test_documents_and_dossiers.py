@@ -7,8 +7,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from taxroll.operators.account_documents import account_lines, write_account_documents
+from taxroll.operators.dedup import keep_least_per_key
 from taxroll.operators.dossier import account_dossiers
-from taxroll.plans import documents, parcels
+from taxroll.plans import documents, dossiers, parcels
 from taxroll.plans.dossiers import summaries
 
 
@@ -104,6 +105,15 @@ def test_dossiers_of_small_and_large_accounts_have_one_form(spark):
     assert docs["A2"]["data.appraisal_review_board"] and docs["A2"]["summary"]["total_records"] == 27
 
 
+def test_dossiers_clean_each_table_once(spark, monkeypatch):
+    tables = small_tables(spark)
+    tables["res_addl"] = keep_least_per_key(tables["res_addl"].union(tables["res_addl"]), ["tax_obj_id", "seq_num"])
+    monkeypatch.setattr(dossiers, "all_loaded_tables", lambda spark, root: tables)
+    found = dossiers.build_account_dossiers(spark, "", now="now")
+    assert "row_number" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert len(documents_of(found.collect())["A2"]["data.property_details.res_addl"]) == 25
+
+
 def test_each_account_document_can_be_read_alone(spark, tmp_path):
     tables = small_tables(spark)
     large = spark.range(20_000).selectExpr("'A1' AS account_num", "2000 + id % 25 AS appraisal_yr",
