@@ -73,24 +73,26 @@ def remove_orphans(spark: SparkSession, root: str) -> DataFrame:
 def remove_orphans_to_fixpoint(spark: SparkSession, root: str) -> DataFrame:
     """Repeat one-level orphan deletion against the surviving parents until nothing changes.
 
-    Each round's tables are checkpointed to the shared folder, so lineage stays
-    one round deep and a lost executor costs one round at most.
+    A round looks at the tables whose parents lost rows in the round before, since only their rows
+    can have become orphans; the first round looks at all.  It stores the rows that survive, so each
+    plan stays one join long and every row is computed once.
     """
-    shared_dir(spark)
+    work = run_dir(spark, "surviving_rows")
     raw = raw_core(spark, root)
     current = dict(raw)
-    while True:
-        nxt = {}
-        for table in specs.CORE_ORDER:
-            spec = specs.CORE_TABLES[table]
-            df = current[table]
-            if spec.parent:
-                df = ig.with_parent(df, current[spec.parent], table)
-            nxt[table] = df.checkpoint(eager=True)
-        removed = sum(current[t].count() - nxt[t].count() for t in specs.CORE_ORDER)
-        current = nxt
-        if removed == 0:
-            break
+    rows = {t: df.count() for t, df in raw.items()}
+    shrunk, number = set(specs.CORE_ORDER), 0
+    while shrunk:
+        found = {}
+        for table in (t for t in specs.CORE_ORDER if specs.CORE_TABLES[t].parent in shrunk):
+            left = ig.with_parent(current[table], current[specs.CORE_TABLES[table].parent], table)
+            left.write.parquet(f"{work}/{number}/{table}")
+            found[table] = spark.read.schema(left.schema).parquet(f"{work}/{number}/{table}")
+        counts = {t: df.count() for t, df in found.items()}
+        shrunk = {t for t, n in counts.items() if n < rows[t]}
+        current |= found
+        rows |= counts
+        number += 1
     names = spark.createDataFrame([(t,) for t in specs.CORE_ORDER], "table_name string")
     parts = [current[t].agg(F.count(F.lit(1)).alias("rows_kept"))
              .select(F.lit(t).alias("table_name"), "rows_kept") for t in specs.CORE_ORDER]

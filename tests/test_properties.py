@@ -8,6 +8,7 @@ from taxroll import specs
 from taxroll.operators import dedup
 from taxroll.operators import integrity as ig
 from taxroll.operators.dedup import keep_least_per_key
+from taxroll.plans import integrity
 
 accounts = st.sampled_from(["00000000000000001", "00000000000000002", "00000000000000003"])
 years = st.sampled_from(["2024", "2025", "2025.0", "", None])
@@ -81,6 +82,21 @@ def test_dedup_ranks_few_other_rows_beside_many_repeated_keys(spark, monkeypatch
     assert 200_000 <= ranked[0] < 210_000
 
 
+def test_fixpoint_checks_again_only_where_parents_lost_rows(spark, small, monkeypatch):
+    def row(account, **more):
+        return {"account_num": account, "appraisal_yr": "2024"} | more
+
+    bridge = [row("1", tax_obj_id="R"), row("2", tax_obj_id="R")]
+    tables = {t: [] for t in specs.CORE_ORDER} | {"account_info": [row("1")], "taxable_object": bridge,
+                                                  "res_detail": bridge, "land": [row("1", section_num="1")]}
+    checked, with_parent = [], ig.with_parent
+    monkeypatch.setattr(ig, "with_parent", lambda df, parent, t: checked.append(t) or with_parent(df, parent, t))
+    found = {r[0]: (r[1], r[2]) for r in integrity.remove_orphans_to_fixpoint(spark, small(**tables)).collect()}
+    assert found == {t: (0, 0) for t in specs.CORE_ORDER} | {
+        "account_info": (1, 0), "taxable_object": (1, 1), "res_detail": (1, 1), "land": (1, 0)}
+    assert sorted(checked) == sorted([*specs.ACCOUNT_LEVEL_CHILDREN, *specs.DETAIL_CHILDREN, *specs.DETAIL_CHILDREN])
+
+
 def test_parents_of_a_growing_table_are_not_copied_to_every_executor(spark):
     frames = core_frames(spark, [("1", "2024")], [("1", "2024", "1R"), ("2", "2024", "1R")], [("2", "2024", "1R")])
     kept, rejected = ig.remove_orphans(frames)
