@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from taxroll import specs
 from taxroll.operators import layout
+from taxroll.operators.joins import growing
 from taxroll.plans.core import CoreTables
 from taxroll.session import run_dir
 from taxroll.store import run_concurrently
@@ -17,7 +18,7 @@ A, Y = specs.ACCOUNT, specs.YEAR
 SEARCHED = ("tot_val", "tot_living_area_sf", "yr_built")
 SORT = (A, Y)
 #: Rows of the largest table per bucket, and homes per file of the search table.
-BUCKET_ROWS, FILE_ROWS = 5_000_000, 1_000_000
+BUCKET_ROWS, FILE_ROWS = 500_000, 1_000_000
 
 
 class AccountStore:
@@ -36,11 +37,14 @@ class AccountStore:
     def read(self, table: str) -> DataFrame:
         return layout.open_bucketed(self.spark, f"{self.name}_{table}", f"{self.path}/{table}", A, self.buckets, SORT)
 
-    def write_homes(self, file_rows: int = FILE_ROWS) -> None:
+    def homes(self) -> DataFrame:
         """One row per structure with its account's value, from the bucketed tables."""
-        homes = self.read("res_detail").join(self.read("account_apprl_year").select(A, Y, "tot_val"), [A, Y])
+        return self.read("res_detail").join(growing(self.read("account_apprl_year").select(A, Y, "tot_val")), [A, Y])
+
+    def write_homes(self, file_rows: int = FILE_ROWS) -> None:
+        """Store :meth:`homes` along the curve."""
         rows = self.read("res_detail").count()
-        layout.write_on_curve(homes, f"{self.path}/homes", SEARCHED, rows // file_rows + 1)
+        layout.write_on_curve(self.homes(), f"{self.path}/homes", SEARCHED, rows // file_rows + 1)
 
     def find_homes(self, **ranges: tuple) -> DataFrame:
         """Structures whose columns lie in ``ranges``, such as ``tot_val=(200_000, 250_000)``."""

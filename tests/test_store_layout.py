@@ -35,3 +35,14 @@ def test_joins_on_account_move_nothing_and_searches_skip_files(spark, root, tmp_
     rows = everything.collect()
     assert found.count() == sum(all(r[c] is not None and lo <= r[c] <= hi for c, (lo, hi) in wanted.items()) for r in rows)
     assert "PushedFilters: [IsNotNull(tot_val)" in plan_of(found)
+
+
+def test_values_of_homes_are_not_copied_to_every_executor(spark, tmp_path):
+    store = AccountStore(spark, str(tmp_path / "store"), 2)
+    store.write("res_detail", spark.createDataFrame(
+        [("1", 2024, 7), ("1", 2025, 7), ("2", 2025, 8), ("3", 2025, 9)], "account_num string, appraisal_yr int, tax_obj_id int"))
+    store.write("account_apprl_year", spark.createDataFrame(
+        [("1", 2025, 100), ("2", 2025, 200), ("4", 2025, 400)], "account_num string, appraisal_yr int, tot_val int"))
+    homes = store.homes()
+    assert "Broadcast" not in plan_of(homes)
+    assert sorted(map(tuple, homes.collect())) == [("1", 2025, 7, 100), ("2", 2025, 8, 200)]
