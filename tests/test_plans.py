@@ -1,6 +1,6 @@
 """Physical plans: no nested-loop joins, no Python in cleaning, filters reach the scan."""
 
-from taxroll.plans import analytics, core, integrity, protests
+from taxroll.plans import analytics, core, exemptions, integrity, protests
 
 
 def plan_text(df) -> str:
@@ -50,3 +50,9 @@ def test_dedup_limits_each_key_before_the_shuffle(spark, root):
     df.collect()
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in text
+
+
+def test_parents_are_read_once_beside_deduplicated_rows(spark, root):
+    for rows in (core.CoreTables(spark, root).kept("land"), core.clean_account_values(spark, root),
+                 exemptions.loaded_exemptions(spark, root, "account_tif")):
+        assert plan_text(rows).count("account_info.parquet") == 1
